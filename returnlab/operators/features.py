@@ -58,19 +58,23 @@ def order_ids(lines: DataFrame) -> DataFrame:
                     (F.col("_day_offset") + F.col("cum__one")).cast("long").alias("order_id")))
 
 
-def with_basket_features(lines: DataFrame) -> DataFrame:
-    """Lines per order and per (order, item), and the order number.
+def with_basket_counts(lines: DataFrame) -> DataFrame:
+    """Lines per order (customer, day) and per (order, item).
 
     Both windows share the (customer, day) partitioning: the three-key window
-    is satisfied by the two-key hash partitioning, so there is one shuffle,
-    and the order-number join reuses it.
+    is satisfied by the two-key hash partitioning, so there is one shuffle.
+    A day of the reseller's orders is one basket, far below a third of the
+    data, since its orders spread over the days.
     """
     order = Window.partitionBy("customer_id", "order_date")
     same_item = Window.partitionBy("customer_id", "order_date", "item_id")
-    df = lines.withColumns({
-        "num_items_in_order": F.count("*").over(order),
-    }).withColumn("num_item_id", F.count("*").over(same_item))
-    return df.join(order_ids(lines), ["customer_id", "order_date"], "left")
+    df = lines.withColumn("num_items_in_order", F.count("*").over(order))
+    return df.withColumn("num_item_id", F.count("*").over(same_item))
+
+
+def with_basket_features(lines: DataFrame) -> DataFrame:
+    """Basket counts and the order number; the order-number join reuses the (customer, day) partitioning."""
+    return with_basket_counts(lines).join(order_ids(lines), ["customer_id", "order_date"], "left")
 
 
 def item_mean_prices(lines: DataFrame) -> DataFrame:
