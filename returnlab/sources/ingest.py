@@ -36,7 +36,7 @@ def _typed(raw: DataFrame, fmt: str, extra: list[str]) -> DataFrame:
     return raw.select(*cols)
 
 
-def _history_rule(raw_order_date: Column, order_date: Column, label: Column) -> Column:
+def _history_rule(order_date: Column, label: Column) -> Column:
     """Name of the first validation rule a history row breaks, or null."""
     return (F.when(order_date.isNull(), F.lit("order_date_unparseable"))
             .when(label.isNull() | ~label.isin(0, 1), F.lit("return_shipment_not_0_or_1")))
@@ -45,7 +45,7 @@ def _history_rule(raw_order_date: Column, order_date: Column, label: Column) ->
 def _with_rule_history(raw: DataFrame) -> DataFrame:
     typed = _typed(raw, HISTORY_DATE_FORMAT, ["return_shipment"])
     return typed.withColumn(
-        "_rule", _history_rule(None, F.col("order_date"), F.col("return_shipment")))
+        "_rule", _history_rule(F.col("order_date"), F.col("return_shipment")))
 
 
 def _one_per_id(df: DataFrame, columns: list[str], first_by: list[str] | None = None) -> DataFrame:
@@ -54,7 +54,8 @@ def _one_per_id(df: DataFrame, columns: list[str], first_by: list[str] | None =
     Also returns ``_n_rows`` (copies of the id) and ``_n_variants`` (1 when all
     copies are equal, 2 when they differ).
     """
-    order = (first_by or []) + [c for c in columns if c != "order_item_id"]
+    first_by = first_by or []
+    order = first_by + [c for c in columns if c != "order_item_id" and c not in first_by]
     row = F.struct(*[F.col(c) for c in order])
     agg = (df.groupBy("order_item_id")
            .agg(F.min(row).alias("_first"), F.max(row).alias("_last"), F.count("*").alias("_n_rows")))
