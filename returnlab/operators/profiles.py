@@ -168,14 +168,14 @@ def customer_size_modes(lines: DataFrame) -> DataFrame:
     the mode is then a max over a handful of rows per customer and class.
     """
     assert set(SIZE_CLASSES) >= {c for c in MODE_COLUMNS.values() if c}
-    sized = lines.filter(F.col("size").isNotNull()).select(
-        "customer_id", F.upper("size").alias("_s"), "size_class")
+    sized = lines.select("customer_id", F.upper("size").alias("_s"), "size_class")
     per = sized.groupBy("customer_id", "size_class", "_s").agg(F.count("*").alias("_n"))
     overall = per.groupBy("customer_id", "_s").agg(F.sum("_n").alias("_n")).withColumn("size_class", F.lit("__all__"))
     both = per.unionByName(overall)
-    # Highest count first, then the smallest text (binary order).
-    best = both.groupBy("customer_id", "size_class").agg(
-        F.min_by("_s", F.struct((-F.col("_n")).alias("neg"), F.col("_s").alias("s"))).alias("mode"))
+    # Highest count first, then the smallest text (binary order); a null size only
+    # when the customer has no sized line, which keeps such customers in the table.
+    rank = F.struct(F.col("_s").isNull().alias("missing"), (-F.col("_n")).alias("neg"), F.col("_s").alias("s"))
+    best = both.groupBy("customer_id", "size_class").agg(F.min_by("_s", rank).alias("mode"))
     wide = best.groupBy("customer_id").agg(*[
         F.max(F.when(F.col("size_class") == (cls or "__all__"), F.col("mode"))).alias(name)
         for name, cls in MODE_COLUMNS.items()

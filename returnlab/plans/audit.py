@@ -10,7 +10,7 @@ from ..session import apply_runtime_conf, new_job_dir
 from ..sources.ingest import typed_history
 from ..sources.sinks import write_report
 from ..sources.tables import read_table
-from .common import history_lines
+from .common import CLEAN_LINES_CTE, HISTORY_TYPED_CTE, history_lines
 from .lines import CLEAN_COLUMNS
 
 PATTERN_COLUMNS = ["delivery_date", "color", "salutation", "date_of_birth", "time_to_deliver",
@@ -89,3 +89,46 @@ def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = write_report(tables, out)
     rows = [(name, path, spark.read.parquet(path).count()) for name, path in paths.items()]
     return spark.createDataFrame(rows, "table_name string, path string, n_rows long")
+
+
+# ---------------------------------------------------------------- SQL statements of the results
+
+CHECK_ORDER_KEY_SQL = """
+WITH per AS (SELECT order_item_id, count(*) AS n FROM order_history GROUP BY order_item_id)
+SELECT sum(n) AS n_rows, count(*) AS n_distinct_ids, min(order_item_id) AS min_id, max(order_item_id) AS max_id,
+       count(*) FILTER (WHERE n > 1) AS n_repeated_ids, sum(n) - count(*) AS n_extra_rows,
+       CASE WHEN sum(n) = count(*) THEN 1 ELSE 0 END AS is_unique,
+       CASE WHEN max(order_item_id) - min(order_item_id) + 1 = count(*) THEN 1 ELSE 0 END AS is_dense
+FROM per"""
+
+ITEM_MANUFACTURER_CONFLICTS_SQL = "WITH " + HISTORY_TYPED_CTE + """
+SELECT item_id, count(DISTINCT manufacturer_id) AS n_manufacturers, count(*) AS n_lines,
+       sum(return_shipment) AS n_returned, sum(return_shipment) / count(*) AS return_rate
+FROM history_typed GROUP BY item_id HAVING count(DISTINCT manufacturer_id) > 1"""
+
+CUSTOMER_ATTRIBUTE_CONFLICTS_SQL = "WITH " + HISTORY_TYPED_CTE + """,
+long AS (
+  SELECT customer_id, 'salutation' AS attribute, salutation AS value FROM history_typed
+  UNION ALL SELECT customer_id, 'state', state FROM history_typed
+  UNION ALL SELECT customer_id, 'date_of_birth', CAST(date_of_birth AS VARCHAR) FROM history_typed
+  UNION ALL SELECT customer_id, 'creation_date', CAST(creation_date AS VARCHAR) FROM history_typed),
+per AS (SELECT customer_id, attribute, count(DISTINCT value) AS n_values, count(*) AS n_lines,
+               count(*) FILTER (WHERE value IS NULL) AS n_null_lines
+        FROM long GROUP BY customer_id, attribute)
+SELECT customer_id, attribute,
+       CASE WHEN n_values > 1 THEN 'varies' ELSE 'all_null' END AS status, n_values, n_lines, n_null_lines
+FROM per WHERE n_values > 1 OR n_null_lines = n_lines"""
+
+NULL_COUNTS_SQL = "WITH " + CLEAN_LINES_CTE + "\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS n_null, count(*) AS n_rows FROM clean"
+    for c in CLEAN_COLUMNS)
+
+MISSING_PATTERNS_SQL = "WITH " + CLEAN_LINES_CTE + """,
+f AS (SELECT """ + ", ".join(f"CAST({c} IS NULL AS INTEGER) AS miss_{c}" for c in PATTERN_COLUMNS) + """ FROM clean)
+SELECT """ + ", ".join(f"miss_{c}" for c in PATTERN_COLUMNS) + """, count(*) AS n_lines,
+       CAST(""" + " + ".join(f"miss_{c}" for c in PATTERN_COLUMNS) + """ AS INTEGER) AS n_missing
+FROM f GROUP BY ALL"""
+
+LEVEL_FREQUENCIES_SQL = "WITH " + CLEAN_LINES_CTE + "\n" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, CAST({c} AS VARCHAR) AS level, count(*) AS n_lines FROM clean "
+    f"WHERE {c} IS NOT NULL GROUP BY {c}" for c in ["size", "color", "salutation", "state", "manufacturer_id"])

@@ -37,3 +37,50 @@ def history_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature lines with their chronological train/test split."""
     return with_split(history_features(spark, data_dir))
+
+
+# SQL (DuckDB dialect, tables registered as views under their names) stating
+# the typed and cleaned lines; the statements of individual jobs build on it.
+_HISTORY_COLUMN_ORDER = ("order_date, delivery_date, item_id, size, color, manufacturer_id, price, customer_id, "
+                         "salutation, date_of_birth, state, creation_date, return_shipment")
+HISTORY_TYPED_CTE = f"""
+history_rows AS (
+  SELECT order_item_id,
+         CAST(try_strptime(order_date, '%Y-%m-%d') AS DATE) AS order_date,
+         CAST(try_strptime(delivery_date, '%Y-%m-%d') AS DATE) AS delivery_date,
+         item_id, size, color, manufacturer_id, price, customer_id, salutation,
+         CAST(try_strptime(date_of_birth, '%Y-%m-%d') AS DATE) AS date_of_birth,
+         state,
+         CAST(try_strptime(creation_date, '%Y-%m-%d') AS DATE) AS creation_date,
+         return_shipment
+  FROM order_history),
+history_typed AS (
+  SELECT DISTINCT ON (order_item_id) * FROM history_rows
+  WHERE order_date IS NOT NULL AND return_shipment IN (0, 1)
+  ORDER BY order_item_id, {", ".join(c + " NULLS FIRST" for c in _HISTORY_COLUMN_ORDER.split(", "))})"""
+
+CLEAN_LINES_CTE = HISTORY_TYPED_CTE + """,
+clean AS (
+  SELECT t.order_item_id, t.order_date, t.delivery_date, t.item_id, t.size,
+         CASE WHEN m.raw_color IS NOT NULL THEN (CASE WHEN m.family = 'NA' THEN NULL ELSE m.family END)
+              ELSE t.color END AS color,
+         t.manufacturer_id, t.price, t.customer_id,
+         CASE WHEN t.salutation = 'not reported' THEN NULL ELSE t.salutation END AS salutation,
+         t.date_of_birth, t.state, t.creation_date, t.return_shipment,
+         CAST(CASE WHEN datediff('day', t.order_date, t.delivery_date) >= 0
+                   THEN datediff('day', t.order_date, t.delivery_date) END AS INTEGER) AS time_to_deliver,
+         round(datediff('day', t.creation_date, t.order_date) / 7 / 52.25, 1) AS account_age,
+         CAST(CASE WHEN floor(datediff('day', t.date_of_birth, t.order_date) / 7 / 52.25) BETWEEN 0 AND 100
+                   THEN floor(datediff('day', t.date_of_birth, t.order_date) / 7 / 52.25) END AS INTEGER)
+           AS customer_age
+  FROM history_typed t LEFT JOIN color_map m ON t.color = m.raw_color)"""
+
+DELIVERED_CTE = CLEAN_LINES_CTE + """,
+delivered AS (SELECT * FROM clean WHERE delivery_date IS NOT NULL)"""
+
+SIZE_CLASS_SQL = """CASE WHEN size IS NULL THEN NULL
+     WHEN regexp_matches(size, '^[A-Za-z]') THEN 'letter'
+     WHEN regexp_matches(size, '^[0-9]+(\\.[0-9]+)?$') AND TRY_CAST(size AS DOUBLE) > 2900 THEN 'pant'
+     WHEN regexp_matches(size, '^[0-9]+(\\.[0-9]+)?$') AND TRY_CAST(size AS DOUBLE) BETWEEN 50 AND 188 THEN 'child'
+     WHEN regexp_matches(size, '^[0-9]+(\\.[0-9]+)?$') AND TRY_CAST(size AS DOUBLE) BETWEEN 1 AND 20 THEN 'shoe_dress'
+     ELSE 'other' END"""

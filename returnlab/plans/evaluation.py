@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ..operators import evaluate as E
 from ..session import apply_runtime_conf
 from ..sources.ingest import typed_history
-from .common import delivered_history, split_features
+from .common import DELIVERED_CTE, delivered_history, split_features
 
 SCORE, LABEL = "num_cust_returns", "return_shipment"
 
@@ -96,3 +96,63 @@ def approx_orders_per_day(spark: SparkSession, data_dir: str, lg_k: int = 14) ->
                        F.hll_sketch_estimate("_sk").alias("n_customers"))
     return a.unionByName(b).select("order_date", "state", F.col("n_lines").cast("long"),
                                    F.col("n_customers").cast("long"))
+
+
+# ---------------------------------------------------------------- SQL statements of the results
+# The score is the customer's return rate over delivered lines; the split is the
+# chronological 70 % of orders.
+
+_SCORED_CTE = DELIVERED_CTE + """,
+orders AS (SELECT order_date, customer_id, row_number() OVER (ORDER BY order_date, customer_id) AS order_id
+           FROM (SELECT DISTINCT order_date, customer_id FROM delivered)),
+top AS (SELECT max(order_id) AS n FROM orders),
+cust AS (SELECT customer_id, avg(return_shipment) AS score FROM delivered GROUP BY customer_id),
+scored AS (
+  SELECT CASE WHEN o.order_id <= floor(0.7 * top.n) THEN 'train' ELSE 'test' END AS split,
+         c.score, d.return_shipment AS label
+  FROM delivered d JOIN orders o USING (order_date, customer_id) JOIN cust c USING (customer_id), top)"""
+
+AUC_BY_SEGMENT_SQL = "WITH " + _SCORED_CTE + """,
+per AS (SELECT split, score, count(*) FILTER (WHERE label = 1) AS pos, count(*) FILTER (WHERE label <> 1) AS neg
+        FROM scored GROUP BY split, score),
+cum AS (SELECT *, coalesce(sum(pos) OVER (PARTITION BY split ORDER BY score DESC
+                                          ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS pos_above
+        FROM per)
+SELECT split, sum(pos + neg) AS n, sum(pos) AS n_pos,
+       CASE WHEN sum(pos) > 0 AND sum(neg) > 0
+            THEN sum(neg * (pos_above + pos / 2.0)) / (sum(pos) * sum(neg)) END AS auc
+FROM cum GROUP BY split"""
+
+ROC_CURVE_SQL = "WITH " + _SCORED_CTE + """,
+per AS (SELECT split, score, count(*) FILTER (WHERE label = 1) AS pos, count(*) FILTER (WHERE label <> 1) AS neg
+        FROM scored GROUP BY split, score),
+tot AS (SELECT split, sum(pos) AS p, sum(neg) AS n FROM per GROUP BY split HAVING sum(pos) > 0 AND sum(neg) > 0),
+pts AS (SELECT per.split, score AS threshold,
+               sum(neg) OVER (PARTITION BY per.split ORDER BY score DESC) / tot.n AS fpr,
+               sum(pos) OVER (PARTITION BY per.split ORDER BY score DESC) / tot.p AS tpr
+        FROM per JOIN tot USING (split))
+SELECT * FROM pts
+UNION ALL SELECT split, NULL, 0.0, 0.0 FROM tot"""
+
+RMSE_R_SQUARED_SQL = "WITH " + _SCORED_CTE + """
+SELECT split, count(*) AS n, sqrt(avg((label - score) * (label - score))) AS rmse,
+       CASE WHEN var_pop(label) > 0
+            THEN 1 - sum((label - score) * (label - score)) / (var_pop(label) * count(*)) END AS r2_sse,
+       CASE WHEN var_pop(label) > 0 AND var_pop(score) > 0 THEN power(corr(label, score), 2) END AS r2_cor
+FROM scored GROUP BY split"""
+
+BEST_CUTOFF_SQL = "WITH " + _SCORED_CTE + """,
+cuts AS (SELECT (400 + range) / 1000.0 AS cutoff FROM range(0, 201)),
+acc AS (SELECT split, cutoff,
+               count(*) FILTER (WHERE NOT score > cutoff AND label = 0) AS tp,
+               count(*) FILTER (WHERE NOT score > cutoff AND label = 1) AS fp,
+               count(*) FILTER (WHERE score > cutoff AND label = 0) AS fn,
+               count(*) FILTER (WHERE score > cutoff AND label = 1) AS tn
+        FROM scored CROSS JOIN cuts GROUP BY split, cutoff)
+SELECT split, arg_min(cutoff, (-(tp + tn) / (tp + fp + fn + tn), cutoff)) AS cutoff,
+       max((tp + tn) / (tp + fp + fn + tn)) AS accuracy,
+       arg_min(tp, (-(tp + tn) / (tp + fp + fn + tn), cutoff)) AS tp,
+       arg_min(fp, (-(tp + tn) / (tp + fp + fn + tn), cutoff)) AS fp,
+       arg_min(fn, (-(tp + tn) / (tp + fp + fn + tn), cutoff)) AS fn,
+       arg_min(tn, (-(tp + tn) / (tp + fp + fn + tn), cutoff)) AS tn
+FROM acc GROUP BY split"""

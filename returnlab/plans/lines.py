@@ -13,20 +13,24 @@ from ..operators.clean import delivered
 from ..operators.features import (SIZE_FEATURE_COLUMNS, item_mean_prices, order_ids,
                                   with_basket_features, with_calendar_flags,
                                   with_salutation_and_color_indicators, with_size_features)
-from ..operators.joins import combine_profiles
-from ..operators.model_table import FEATURE_LINE_COLUMNS, with_split
+from ..functions.dates import customer_age
+from ..operators.impute import impute_chained, patch_imputed
+from ..operators.joins import combine_profiles, scalars
+from ..operators.model_table import FEATURE_LINE_COLUMNS, line_features, with_split
 from ..operators.profiles import (attach_training_profiles, cold_start_defaults,
                                   customer_return_profile, customer_size_modes,
                                   duplicate_item_returns as dup_returns,
                                   entity_rates, item_price_profile as price_profile,
                                   returns_by_item_price as item_price_returns,
-                                  risk_cutoffs as cutoffs, risk_profiles as profiles)
+                                  risk_cutoffs as cutoffs, risk_profiles as profiles,
+                                  with_profiles)
 from ..operators.sampling import hashed_sample, imputation_pool_ids
 from ..session import apply_runtime_conf, new_job_dir
 from ..sources.ingest import (HISTORY_COLUMNS, color_lookup, ingest_batch_to,
                               ingest_history_to)
 from ..sources.tables import read_table
-from .common import batch_lines, delivered_history, history_features, history_lines
+from .common import (CLEAN_LINES_CTE, DELIVERED_CTE, SIZE_CLASS_SQL, batch_lines, delivered_history,
+                     history_features, history_lines)
 
 CLEAN_COLUMNS = HISTORY_COLUMNS + ["time_to_deliver", "account_age", "customer_age"]
 
@@ -208,3 +212,179 @@ def manufacturer_risk_slice(spark: SparkSession, data_dir: str, min_support: int
         "manufacturer_id", "n_lines", "return_rate", F.lit(cutoff).cast("double").alias("cutoff"),
         F.coalesce((F.col("n_lines") >= min_support) & (F.col("return_rate") >= F.lit(cutoff)),
                    F.lit(False)).cast("int").alias("high_risk"))
+
+
+def impute_missing_attributes(spark: SparkSession, data_dir: str, rounds: int = 5, seed: int = 42) -> DataFrame:
+    """Colour, salutation and birth date of every line, missing ones filled by chained imputation."""
+    lines = history_lines(spark, data_dir)
+    imputed = impute_chained(lines, rounds=rounds, seed=seed)
+    patched = patch_imputed(lines.select("order_item_id", "color", "salutation", "date_of_birth"), imputed)
+    return patched.select("order_item_id", "color", "salutation", "date_of_birth")
+
+
+def build_feature_table(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """The wide model table: imputed attributes, row, basket, size-mode, risk and price features,
+    order ids, and cold-start defaults where a value is still missing. Saved, then returned."""
+    lines = history_lines(spark, data_dir)
+    imputed = impute_chained(lines, seed=seed)
+    full = patch_imputed(lines, imputed).withColumn(
+        "customer_age", customer_age(F.col("order_date"), F.col("date_of_birth")))
+    d = delivered(full)
+    feats = line_features(d)
+    prof = profiles(d)
+    feats = with_profiles(feats, prof, "left")
+    modes = customer_size_modes(with_size_features(d))
+    feats = feats.join(modes, "customer_id", "left")
+    defaults = scalars(cold_start_defaults(d, prof))
+    feats = feats.fillna({k: v for k, v in defaults.items() if v is not None})
+    path = new_job_dir(spark, "build_feature_table")
+    feats.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+# ---------------------------------------------------------------- SQL statements of the results
+
+MANUFACTURER_RISK_SLICE_SQL = """
+WITH lines AS (SELECT DISTINCT * FROM order_history
+               WHERE try_strptime(delivery_date, '%Y-%m-%d') IS NOT NULL),
+per AS (SELECT manufacturer_id, count(*) AS n_lines, avg(return_shipment) AS return_rate
+        FROM lines GROUP BY manufacturer_id),
+cut AS (SELECT quantile_cont(return_rate, 0.75) AS cutoff FROM per WHERE n_lines >= 50)
+SELECT manufacturer_id, n_lines, return_rate, cutoff,
+       CASE WHEN n_lines >= 50 AND return_rate >= cutoff THEN 1 ELSE 0 END AS high_risk
+FROM per, cut"""
+
+LOAD_COLOR_LOOKUP_SQL = """
+SELECT raw_color, CASE WHEN family = 'NA' THEN NULL ELSE family END AS family FROM color_map"""
+
+CLEAN_ORDER_LINES_SQL = "WITH " + CLEAN_LINES_CTE + "\nSELECT * FROM clean"
+
+SIZE_FEATURES_SQL = "WITH " + CLEAN_LINES_CTE + f""",
+c AS (SELECT order_item_id, size, {SIZE_CLASS_SQL} AS size_class FROM clean)
+SELECT order_item_id,
+       CASE WHEN size IN ('40', '41', '42') THEN 1 ELSE 0 END AS size_high_risk,
+       CASE WHEN size = 'unsized' THEN 1 ELSE 0 END AS size_low_risk,
+       size_class,
+       CASE WHEN size_class = 'letter' THEN upper(size) END AS size_letter,
+       CASE WHEN size_class = 'letter' THEN 1 ELSE 0 END AS letter_size,
+       CASE WHEN size_class = 'pant' THEN 1 ELSE 0 END AS pants,
+       CASE WHEN size_class = 'child' THEN 1 ELSE 0 END AS child_size,
+       CASE WHEN size_class = 'shoe_dress' THEN 1 ELSE 0 END AS shoe_dress
+FROM c"""
+
+CALENDAR_FLAGS_SQL = "WITH " + CLEAN_LINES_CTE + """,
+c AS (SELECT order_item_id, month(order_date) * 100 + day(order_date) AS md, date_of_birth,
+             month(date_of_birth - INTERVAL 30 DAY) * 100 + day(date_of_birth - INTERVAL 30 DAY) AS lo,
+             month(date_of_birth + INTERVAL 5 DAY) * 100 + day(date_of_birth + INTERVAL 5 DAY) AS hi
+      FROM clean)
+SELECT order_item_id,
+       CASE WHEN md BETWEEN 1125 AND 1230 THEN 1 ELSE 0 END AS holiday_flag,
+       CASE WHEN date_of_birth IS NULL THEN NULL
+            WHEN lo <= hi THEN CASE WHEN md >= lo AND md <= hi THEN 1 ELSE 0 END
+            ELSE CASE WHEN md >= lo OR md <= hi THEN 1 ELSE 0 END END AS birthday_flag
+FROM c"""
+
+BASKET_FEATURES_SQL = "WITH " + DELIVERED_CTE + """,
+orders AS (SELECT order_date, customer_id,
+                  row_number() OVER (ORDER BY order_date, customer_id) AS order_id
+           FROM (SELECT DISTINCT order_date, customer_id FROM delivered))
+SELECT d.order_item_id,
+       count(*) OVER (PARTITION BY d.customer_id, d.order_date) AS num_items_in_order,
+       count(*) OVER (PARTITION BY d.customer_id, d.order_date, d.item_id) AS num_item_id,
+       o.order_id
+FROM delivered d JOIN orders o USING (order_date, customer_id)"""
+
+SPLIT_BY_ORDER_SQL = "WITH " + DELIVERED_CTE + """,
+orders AS (SELECT order_date, customer_id,
+                  row_number() OVER (ORDER BY order_date, customer_id) AS order_id
+           FROM (SELECT DISTINCT order_date, customer_id FROM delivered)),
+top AS (SELECT max(order_id) AS n FROM orders)
+SELECT d.order_item_id, o.order_id,
+       CASE WHEN o.order_id <= floor(0.7 * top.n) THEN 'train' ELSE 'test' END AS split
+FROM delivered d JOIN orders o USING (order_date, customer_id), top"""
+
+DUPLICATE_ITEM_RETURNS_SQL = "WITH " + DELIVERED_CTE + """,
+g AS (SELECT customer_id, order_date, item_id, count(*) AS k, sum(return_shipment) AS returned
+      FROM delivered GROUP BY ALL)
+SELECT k AS num_item_id, count(*) AS n_groups, median(returned) AS median_returned,
+       avg(returned) AS mean_returned
+FROM g GROUP BY k"""
+
+CUSTOMER_SIZE_MODES_SQL = "WITH " + DELIVERED_CTE + f""",
+s AS (SELECT customer_id, upper(size) AS s, {SIZE_CLASS_SQL} AS size_class FROM delivered WHERE size IS NOT NULL),
+per AS (SELECT customer_id, size_class, s, count(*) AS n FROM s GROUP BY ALL
+        UNION ALL
+        SELECT customer_id, '__all__' AS size_class, s, count(*) AS n FROM s GROUP BY customer_id, s),
+best AS (SELECT customer_id, size_class, arg_min(s, (-n, s)) AS mode FROM per GROUP BY ALL),
+customers AS (SELECT DISTINCT customer_id FROM delivered)
+SELECT c.customer_id,
+       max(CASE WHEN size_class = '__all__' THEN mode END) AS size_mode,
+       max(CASE WHEN size_class = 'letter' THEN mode END) AS sz_letter_mode,
+       max(CASE WHEN size_class = 'pant' THEN mode END) AS sz_pant_mode,
+       max(CASE WHEN size_class = 'child' THEN mode END) AS sz_child_mode,
+       max(CASE WHEN size_class = 'shoe_dress' THEN mode END) AS sz_shoe_dress_mode,
+       max(CASE WHEN size_class = 'other' THEN mode END) AS sz_other_mode
+FROM customers c LEFT JOIN best b USING (customer_id) GROUP BY c.customer_id"""
+
+RETURN_RATE_BY_SEGMENT_SQL = "WITH " + DELIVERED_CTE + """
+SELECT 'salutation' AS dimension, salutation AS level, count(*) AS n_lines, avg(return_shipment) AS return_rate
+FROM delivered GROUP BY salutation
+UNION ALL
+SELECT 'state', state, count(*), avg(return_shipment) FROM delivered GROUP BY state"""
+
+RESIDUAL_SIZES_SQL = "WITH " + DELIVERED_CTE + f"""
+SELECT size, count(*) AS n_lines FROM delivered WHERE ({SIZE_CLASS_SQL}) = 'other' GROUP BY size"""
+
+ITEM_PRICE_PROFILE_SQL = "WITH " + DELIVERED_CTE + """
+SELECT item_id, quantile_cont(price, 0.0) AS price_q0, quantile_cont(price, 0.25) AS price_q25,
+       quantile_cont(price, 0.5) AS price_q50, quantile_cont(price, 0.75) AS price_q75,
+       quantile_cont(price, 1.0) AS price_q100, avg(price) AS price_mean
+FROM delivered GROUP BY item_id"""
+
+RETURNS_BY_ITEM_PRICE_SQL = "WITH " + DELIVERED_CTE + """
+SELECT item_id, price, count(*) AS n_lines, avg(return_shipment) AS return_rate
+FROM delivered GROUP BY item_id, price"""
+
+_RATES_CTE = DELIVERED_CTE + """,
+rates AS (
+  SELECT 'manufacturer' AS entity, manufacturer_id AS entity_id, count(*) AS n_lines,
+         avg(return_shipment) AS return_rate FROM delivered GROUP BY manufacturer_id
+  UNION ALL SELECT 'item', item_id, count(*), avg(return_shipment) FROM delivered GROUP BY item_id
+  UNION ALL SELECT 'customer', customer_id, count(*), avg(return_shipment) FROM delivered GROUP BY customer_id),
+kinds AS (SELECT * FROM (VALUES ('manufacturer'), ('item'), ('customer')) k(entity)),
+cut AS (SELECT k.entity, count(r.entity_id) AS n_supported, quantile_cont(r.return_rate, 0.75) AS cutoff
+        FROM kinds k LEFT JOIN rates r ON r.entity = k.entity AND r.n_lines >= 50 GROUP BY k.entity),
+profiles AS (
+  SELECT r.entity, r.entity_id, r.n_lines, r.return_rate,
+         CASE WHEN r.n_lines >= 50 AND r.return_rate >= c.cutoff THEN 1 ELSE 0 END AS risk_flag
+  FROM rates r LEFT JOIN cut c USING (entity))"""
+
+RISK_PROFILES_SQL = "WITH " + _RATES_CTE + "\nSELECT * FROM profiles"
+
+RISK_CUTOFFS_SQL = "WITH " + _RATES_CTE + "\nSELECT entity, n_supported, cutoff FROM cut"
+
+COLD_START_DEFAULTS_SQL = "WITH " + _RATES_CTE + """
+SELECT (SELECT avg(time_to_deliver) FROM delivered) AS time_to_deliver,
+       sum(CASE WHEN entity = 'customer' THEN n_lines * n_lines END)
+         / sum(CASE WHEN entity = 'customer' THEN n_lines END) AS num_cust_orders,
+       sum(CASE WHEN entity = 'customer' THEN n_lines * return_rate END)
+         / sum(CASE WHEN entity = 'customer' THEN n_lines END) AS num_cust_returns,
+       sum(CASE WHEN entity = 'item' THEN n_lines * n_lines END)
+         / sum(CASE WHEN entity = 'item' THEN n_lines END) AS num_item_orders,
+       sum(CASE WHEN entity = 'item' THEN n_lines * return_rate END)
+         / sum(CASE WHEN entity = 'item' THEN n_lines END) AS num_item_returns,
+       sum(CASE WHEN entity = 'manufacturer' THEN n_lines * n_lines END)
+         / sum(CASE WHEN entity = 'manufacturer' THEN n_lines END) AS num_manuf_orders,
+       sum(CASE WHEN entity = 'manufacturer' THEN n_lines * return_rate END)
+         / sum(CASE WHEN entity = 'manufacturer' THEN n_lines END) AS num_manuf_returns
+FROM profiles"""
+
+TOP_RISK_ITEMS_SQL = "WITH " + _RATES_CTE + """,
+items AS (SELECT entity_id AS item_id, n_lines, return_rate FROM profiles WHERE entity = 'item' AND n_lines >= 50),
+ranked AS (
+  SELECT 'top' AS side, item_id, row_number() OVER (ORDER BY return_rate DESC, n_lines DESC, item_id) AS rank,
+         n_lines, return_rate FROM items
+  UNION ALL
+  SELECT 'bottom', item_id, row_number() OVER (ORDER BY return_rate, n_lines DESC, item_id), n_lines, return_rate
+  FROM items)
+SELECT side, item_id, CAST(rank AS INTEGER) AS rank, n_lines, return_rate FROM ranked WHERE rank <= 10"""
