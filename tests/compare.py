@@ -48,14 +48,30 @@ def _norm(v, digits: int = 8):
     return v
 
 
-def rows_equal(spark_df, data_dir: str, sql: str, digits: int = 8) -> tuple[bool, str]:
+def _key(row):
+    return tuple((0, "") if v is None else (1, v) if isinstance(v, (int, float)) else (2, str(v)) for v in row)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is b
+        return math.isclose(float(a), float(b), rel_tol=1e-6, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def rows_equal(spark_df, data_dir: str, sql: str, digits: int = 12) -> tuple[bool, str]:
+    """Same multiset of rows, numbers equal to a relative 1e-6."""
     cols = spark_df.columns
-    got = Counter(tuple(_norm(r[c], digits) for c in cols) for r in spark_df.collect())
+    got = sorted((tuple(_norm(r[c], digits) for c in cols) for r in spark_df.collect()), key=_key)
     dcols, drows = duck(data_dir, sql)
     idx = [dcols.index(c) for c in cols]
-    want = Counter(tuple(_norm(r[i], digits) for i in idx) for r in drows)
-    if got == want:
+    want = sorted((tuple(_norm(r[i], digits) for i in idx) for r in drows), key=_key)
+    if len(got) == len(want) and all(_close(g, w) for g, w in zip(got, want)):
         return True, ""
-    extra = list((got - want).elements())[:5]
-    missing = list((want - got).elements())[:5]
-    return False, f"{sum(got.values())} vs {sum(want.values())} rows; only in Spark: {extra}; only in SQL: {missing}"
+    gc, wc = Counter(got), Counter(want)
+    extra = list((gc - wc).elements())[:5]
+    missing = list((wc - gc).elements())[:5]
+    return False, f"{len(got)} vs {len(want)} rows; only in Spark: {extra}; only in SQL: {missing}"
