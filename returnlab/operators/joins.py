@@ -2,7 +2,7 @@
 
 Joins of order lines to per-entity tables follow one rule: a side is
 broadcast only when its size is bounded by construction (a fixed lookup, one
-row per split or per measure). Everything else is a plain equi-join, and
+row per split or per measure) or was counted first. Everything else is a plain equi-join, and
 adaptive execution decides at run time from the measured size whether to
 broadcast it, and splits a skewed partition (the reseller's or the hot items'
 lines) into several tasks.
@@ -61,3 +61,12 @@ def join_keys_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how:
 
 def or_all(conds: list[Column]) -> Column:
     return reduce(lambda a, b: a | b, conds, F.lit(False))
+
+
+#: Rows that ``broadcast_if_small`` broadcasts at most (a few MB for a key and a value).
+BROADCAST_ROWS = 200_000
+
+
+def broadcast_if_small(side: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Mark a side for broadcast when it is counted to have few rows; a larger one is left to a shuffled join."""
+    return F.broadcast(side) if side.count() <= max_rows else side
