@@ -7,9 +7,11 @@ from tests.llm.rows import SCHEMA
 
 def test_stages_keep_clean_documents_and_columns(spark, small_dir):
     passage = " ".join(f"shared{i}" for i in range(60))
+    own = lambda name: "".join(f"{name}{i} " for i in range(60))
     first = [("the cat sat on the mat with a dog " + " ".join(f"word{i}" for i in range(40)), "en"), ("12 34 !!", None), (None, None), ("", None)]
     near = " ".join(f"near{i}" for i in range(200))
-    more = [(first[0][0] + "  ", "en"), (near, "en"), (near + " end", "en"), ("one " + passage, "en"), ("two " + passage + " three", "en")]
+    more = [(first[0][0].replace(" ", "  "), "en"), (near, "en"), (near + " end", "en"), 
+            (own("a") + passage, "en"), (own("b") + passage, "en")]
     docs = spark.createDataFrame([(i, t, lang, None, None) for i, (t, lang) in enumerate(first + more)], SCHEMA)
     left = []
     for _, stage in corpus_pipeline.STAGES[:-1]:
@@ -17,7 +19,8 @@ def test_stages_keep_clean_documents_and_columns(spark, small_dir):
         assert docs.dtypes == [tuple(c.split()) if "long" not in c else (c.split()[0], "bigint") for c in SCHEMA.split(", ")]
         left.append({r["doc_id"]: r["text"] for r in docs.collect()})
     assert [sorted(x) for x in left] == [[0, 4, 5, 6, 7, 8], [0, 5, 6, 7, 8], [0, 5, 7, 8], [0, 5, 7, 8]]
-    assert left[3] == {0: first[0][0], 5: near, 7: "one", 8: "two three"} or left[3][7] in ("one", "one ") and "shared1 " not in left[3][8]
+    assert (left[3][0], left[3][5]) == (first[0][0], near)
+    assert all(left[3][k].startswith(own(name).strip()) and "shared" not in left[3][k] for k, name in ((7, "a"), (8, "b")))
 
 
 def test_run_packs_a_table(spark, small_dir):
