@@ -125,7 +125,7 @@ def linked_documents(docs: DataFrame, percent: int = PERCENT, words: int = WORDS
               .withColumn("room", (_allowed("n", percent) + 1 - (F.col("n") - F.size("shared"))).cast("int")).where("room > 0"))
     first = lambda order: F.slice(F.array_sort(order), 1, F.col("room"))
     other = F.transform("shared", lambda s: F.struct(s["seen"].alias("seen"), F.xxhash64(s["shingle"]).alias("by"), s["shingle"].alias("shingle")))
-    shared.select("id", "n", F.transform(first(F.col("shared")), lambda s: s["shingle"]).alias("second"),
+    shared.select("id", "n", (F.col("n") - F.size("shared")).alias("own"), F.transform(first(F.col("shared")), lambda s: s["shingle"]).alias("second"),
                   F.transform(first(other), lambda s: s["shingle"]).alias("third")).write.parquet(f"{folder}/prefixes")
     prefixes = spark.read.parquet(f"{folder}/prefixes")
     second = prefixes.select("id", "n", F.explode("second").alias("shingle"))
@@ -142,10 +142,11 @@ def linked_documents(docs: DataFrame, percent: int = PERCENT, words: int = WORDS
 
     # ... and then, in both orders, only the pairs that are not connected yet.
     def candidates(order: str) -> DataFrame:
-        early = (prefixes.select("id", "n", F.explode(order).alias("shingle")).join(reached, "id", "left")
-                 .select("id", "n", "shingle", F.coalesce("component", "id").alias("group")))
+        early = (prefixes.select("id", "n", "own", F.posexplode(order).alias("at", "shingle")).join(reached, "id", "left")
+                 .select("id", "n", "shingle", (F.col("n") - F.col("own") - F.col("at")).alias("left"), F.coalesce("component", "id").alias("group")))
         x, y = early.alias("x"), early.alias("y")
-        near = (F.col("x.n") * 100 >= F.col("y.n") * percent) & (F.col("y.n") * 100 >= F.col("x.n") * percent)
+        # Behind the first shingle that a pair shares, enough must be left of both sets.
+        near = F.least("x.left", "y.left") * (100 + percent) >= (F.col("x.n") + F.col("y.n")) * percent
         return (x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.id") < F.col("y.id")) & (F.col("x.group") != F.col("y.group")) & near)
                 .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
 
