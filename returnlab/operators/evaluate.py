@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.correlation import pearson_r
 from ..functions.distributions import (binom_upper_udf, chi2_1df_udf, cp_high_udf, cp_low_udf,
                                        nan_to_null)
 from .joins import join_keys_null_safe
@@ -197,7 +198,7 @@ def rmse_r2(df: DataFrame, score: str, label: str, by: list[str]) -> DataFrame:
     y, p = F.col(label).cast("double"), F.col(score).cast("double")
     agg = nn.groupBy(*by).agg(F.count("*").alias("n"), F.avg(F.pow(y - p, 2)).alias("_mse"),
                               F.sum(F.pow(y - p, 2)).alias("_sse"), F.var_pop(y).alias("_vy"),
-                              F.var_pop(p).alias("_vp"), F.corr(y, p).alias("_r"))
+                              F.var_pop(p).alias("_vp"), pearson_r(y, p).alias("_r"))
     sst = F.col("_vy") * F.col("n")
     return agg.select(*by, F.col("n").cast("long").alias("n"), F.sqrt("_mse").alias("rmse"),
                       F.when(sst > 0, 1 - F.col("_sse") / sst).alias("r2_sse"),

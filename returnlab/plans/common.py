@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.clean import clean_lines, delivered
 from ..operators.model_table import feature_lines, with_split
-from ..session import apply_runtime_conf
+from ..session import apply_runtime_conf, new_job_dir
 from ..sources.ingest import color_lookup, typed_batch, typed_history
 
 
@@ -31,7 +31,12 @@ def batch_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feature_lines(history_lines(spark, data_dir))
+    """The feature table, written once for the calling job: every later step, and every
+    pass of a fit or test, reads the saved rows instead of deriving them again."""
+    path = new_job_dir(spark, "feature_table")
+    history_lines(spark, data_dir).write.parquet(f"{path}/lines")
+    feature_lines(spark.read.parquet(f"{path}/lines")).write.parquet(f"{path}/features")
+    return spark.read.parquet(f"{path}/features")
 
 
 def split_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -155,10 +155,8 @@ def attach_training_profiles_job(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def feature_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The deterministic model table, saved for the model and report jobs, then returned."""
-    path = new_job_dir(spark, "feature_lines")
-    history_features(spark, data_dir).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).select(*FEATURE_LINE_COLUMNS)
+    """The deterministic model table, as the model and report jobs save and read it."""
+    return history_features(spark, data_dir).select(*FEATURE_LINE_COLUMNS)
 
 
 def split_by_order(spark: SparkSession, data_dir: str) -> DataFrame:

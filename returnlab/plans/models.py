@@ -17,6 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.correlation import pearson_r
 from ..operators import evaluate as E
 from ..operators import learners as L
 from ..operators.design import Design, learn_design
@@ -28,7 +29,7 @@ from ..operators.rules import learn_rules, rule_table
 from ..session import new_job_dir
 from ..sources.ingest import color_lookup, typed_batch
 from ..sources.sinks import write_predictions
-from ..sources.tables import read_table
+from ..sources.tables import read_table, table_version
 from .common import batch_lines, delivered_history, split_features
 
 LABEL = "return_shipment"
@@ -43,7 +44,8 @@ _FITS: dict = {}
 
 
 def _memo(spark: SparkSession, data_dir: str, name: str, build):
-    key = (spark.sparkContext.applicationId, data_dir, name)
+    """Share a fit among the jobs of a session for as long as the folder's tables stay as they are."""
+    key = (spark.sparkContext.applicationId, data_dir, table_version(spark, data_dir), name)
     if key not in _FITS:
         _FITS[key] = build()
     return _FITS[key]
@@ -129,13 +131,13 @@ def univariate_screen(spark: SparkSession, data_dir: str) -> DataFrame:
         "feature", "split", "n", "auc")
 
 
-def backward_elimination(spark: SparkSession, data_dir: str, workers: int = 4) -> DataFrame:
+def backward_elimination(spark: SparkSession, data_dir: str, workers: int = 8) -> DataFrame:
     """Drop, step by step, the term whose removal lowers AIC most; stop when none does.
 
     The row set is fixed (training lines complete in all 25 features) and
     cached; its cross-products are computed once and every candidate's
-    aliasing is read from them. The candidate fits of a step run as
-    concurrent Spark jobs.
+    aliasing is read from them. Each candidate starts from the fit before it,
+    and the candidate fits of a step run as concurrent Spark jobs.
     """
     f = _split(spark, data_dir).filter(F.col("split") == "train")
     rows = f.filter(Design(FULL).complete())
@@ -144,25 +146,31 @@ def backward_elimination(spark: SparkSession, data_dir: str, workers: int = 4) -
     groups = design.term_groups()
     n, s, p = cross_products(data, "features", len(design.terms))
 
-    def fit_terms(active: list[str]) -> float:
+    def fit_terms(active: list[str], larger: tuple | None = None):
         idx = [i for t in active for i in groups[t]]
         sub = data.select("label", F.array(*[F.col("features")[i] for i in idx]).alias("features"))
         prods = (n, s[idx], p[np.ix_(idx, idx)])
-        return fit_logistic(sub, [design.terms[i] for i in idx], products=prods, max_iter=30).aic
+        near = None
+        if larger is not None:
+            equations, among = larger
+            near = equations, [among.index(i) for i in idx]
+        fit = fit_logistic(sub, [design.terms[i] for i in idx], products=prods, max_iter=30, near=near)
+        return fit.aic, (fit.equations, idx)
 
     active = list(FULL)
-    current = fit_terms(active)
+    current, larger = fit_terms(active)
     trace = [(0, None, current, len(active))]
     step = 0
     with ThreadPoolExecutor(max_workers=workers) as pool:
         while len(active) > 1:
             cands = [[t for t in active if t != drop] for drop in active]
-            aics = list(pool.map(fit_terms, cands))
+            fits = list(pool.map(lambda c, known=larger: fit_terms(c, known), cands))
+            aics = [aic for aic, _ in fits]
             best = min(range(len(active)), key=lambda i: aics[i])
             if not aics[best] < current:
                 break
             step += 1
-            current = aics[best]
+            current, larger = fits[best]
             dropped = active[best]
             active = cands[best]
             trace.append((step, dropped, current, len(active)))
@@ -502,8 +510,8 @@ def fit_kernel_svm(spark: SparkSession, data_dir: str) -> DataFrame:
         "order_item_id", "predicted", F.col("probability_return").alias("probability"))
 
 
-def tune_svm(spark: SparkSession, data_dir: str, folds: int = 10, seed: int = 42) -> DataFrame:
-    """Cross-validated error over gamma x cost; folds keep orders whole."""
+def tune_svm(spark: SparkSession, data_dir: str, folds: int = 10, seed: int = 42, workers: int = 8) -> DataFrame:
+    """Cross-validated error over gamma x cost; folds keep orders whole. The fits of one gamma run as concurrent jobs."""
     from pyspark.ml.classification import LinearSVC
     from pyspark.ml.functions import array_to_vector
     rows, d = _svm_rows(spark, data_dir)
@@ -516,14 +524,18 @@ def tune_svm(spark: SparkSession, data_dir: str, folds: int = 10, seed: int = 42
         proj = L.fourier_map(d, 200, gamma, 3)
         z = base.select("label", "fold", array_to_vector(proj(L.standardized("x", means, sds))).alias("features"))
         z = z.cache()
-        for cost in (10.0, 100.0):
-            wrong = 0
-            for k in range(folds):
-                fit_rows = z.filter(F.col("fold") != k)
-                svm = LinearSVC(regParam=1.0 / (cost * max(n, 1)), maxIter=50).fit(fit_rows)
-                wrong += svm.transform(z.filter(F.col("fold") == k)).filter(
-                    F.col("prediction") != F.col("label")).count()
-            results.append((gamma, cost, wrong / n if n else None))
+        z.count()
+
+        def errors(trial: tuple[float, int], z=z) -> int:
+            cost, k = trial
+            svm = LinearSVC(regParam=1.0 / (cost * max(n, 1)), maxIter=L.SVM_ITERATIONS, standardization=False)
+            return svm.fit(z.filter(F.col("fold") != k)).transform(z.filter(F.col("fold") == k)).filter(
+                F.col("prediction") != F.col("label")).count()
+
+        costs = (10.0, 100.0)
+        with ThreadPoolExecutor(max_workers=workers) as pool:
+            wrong = list(pool.map(errors, [(cost, k) for cost in costs for k in range(folds)]))
+        results += [(gamma, cost, sum(wrong[i * folds:(i + 1) * folds]) / n if n else None) for i, cost in enumerate(costs)]
         z.unpersist()
     best = min(range(len(results)), key=lambda i: (results[i][2], results[i][1], results[i][0]))
     out = [(g, c, e, int(i == best)) for i, (g, c, e) in enumerate(results)]
@@ -605,7 +617,7 @@ def prediction_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
         for b in vars_:
             both = F.col(a).isNotNull() & F.col(b).isNotNull()
             aggs += [F.count_if(both).alias(f"{a}__{b}__n"),
-                     F.corr(F.when(both, F.col(a)), F.when(both, F.col(b))).alias(f"{a}__{b}__r")]
+                     pearson_r(F.when(both, F.col(a)), F.when(both, F.col(b))).alias(f"{a}__{b}__r")]
     agg = j.groupBy("split").agg(*aggs)
     return agg.select("split", F.explode(F.array(*[
         F.struct(F.lit(a).alias("var_a"), F.lit(b).alias("var_b"), F.col(f"{a}__{b}__n").cast("long").alias("n"),

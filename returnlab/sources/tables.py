@@ -65,3 +65,14 @@ def read_delimited(spark: SparkSession, path: str, name: str, sep: str = ";") ->
     """Read a delimited text export (``;`` for the history, tab for the batch)."""
     return (spark.read.schema(SCHEMAS[name]).option("header", True).option("sep", sep)
             .csv(path))
+
+
+def table_version(spark: SparkSession, data_dir: str) -> tuple:
+    """Size and time of every file of the shop's tables: changes whenever rows are added or replaced."""
+    files = []
+    for name in SCHEMAS:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+        store = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if store.exists(path):
+            files += sorted((f.getPath().toString(), f.getLen(), f.getModificationTime()) for f in store.listStatus(path))
+    return tuple(files)
