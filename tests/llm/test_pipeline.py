@@ -20,7 +20,8 @@ def test_stages_keep_clean_documents_and_columns(spark, small_dir):
         left.append({r["doc_id"]: r["text"] for r in docs.collect()})
     assert [sorted(x) for x in left] == [[0, 4, 5, 6, 7, 8], [0, 5, 6, 7, 8], [0, 5, 7, 8], [0, 5, 7, 8]]
     assert (left[3][0], left[3][5]) == (first[0][0], near)
-    assert all(left[3][k].startswith(own(name).strip()) and "shared" not in left[3][k] for k, name in ((7, "a"), (8, "b")))
+    # Both texts have "59 " before the passage, so that goes with it.
+    assert all(left[3][k].strip() == own(name)[:-3] and "shared" not in left[3][k] for k, name in ((7, "a"), (8, "b")))
 
 
 def test_run_packs_a_table(spark, small_dir):

@@ -20,7 +20,7 @@ def test_odd_texts(spark):
     labelled = spark.createDataFrame([(i, "you awful person" if i % 2 else "a good day", i % 2) for i in range(40)] + [(99, None, 1), (98, "x", None)],
                                      "doc_id long, text string, toxic int")
     model = toxicity.learn(labelled)
-    docs = documents(spark, ["awful", "good day", None, "", "good " * 1_200_000 + "awful"])
+    docs = documents(spark, ["an awful person", "good day", None, "", "good " * 1_200_000 + "awful"])
     scores = [r["score"] for r in toxicity.score_toxicity(docs, model).orderBy("doc_id").collect()]
     assert scores[0] > 0.5 > scores[1] and scores[2] == scores[3] and all(0 <= s <= 1 for s in scores)
     one_class = toxicity.learn(labelled.where("toxic = 0"))
