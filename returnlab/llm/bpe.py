@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from returnlab.llm.arrow_text import SPACE, blocks, text_bytes
 
 #: Distinct pieces a worker remembers before it starts afresh.
-MAX_PIECES = 600_000
+MAX_PIECES = 200_000
 
 #: Words per call of the tokenizer library.
 CALL_WORDS = 20_000

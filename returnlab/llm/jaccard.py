@@ -65,8 +65,8 @@ def _sets(docs: DataFrame, words: int, early: float) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 2000):
-                part = batch.slice(at, 2000)
+            for at in range(0, batch.num_rows, 500):
+                part = batch.slice(at, 500)
                 s, o = shingle_sets(part.column(1), words)
                 sums = [np.r_[np.uint64(0), np.cumsum(mix(s ^ np.uint64(seed)))] for seed in (0x1234567, 0x89ABCDEF)]
                 row = np.repeat(np.arange(part.num_rows), np.diff(o))

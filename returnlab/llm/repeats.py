@@ -27,15 +27,18 @@ from returnlab.session import new_job_dir
 REPEAT_BYTES = 200
 LEAD_BYTES = 32
 
-#: Suffixes compared at once.
+#: Suffixes with one beginning that are compared at once, and how many are gathered when beginnings are rare.
 BLOCK_ROWS = 8000
+RUN_ROWS = 2000
 
 _STEP = 0x9E3779B97F4A7C15
 _VALUES = np.random.default_rng(11).integers(1, 2**63, 256, dtype=np.uint64)
-_PART = 1 << 21
 
+#: Bytes hashed at once. A worker keeps its memory for later jobs, so this stays small.
+_PART = 1 << 18
 
-@functools.cache
+
+@functools.lru_cache(maxsize=2)
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     ups = np.full(n + 1, _STEP, np.uint64)
     downs = np.full(n + 1, pow(_STEP, -1, 2**64), np.uint64)
@@ -152,15 +155,15 @@ def _compare(rows: pa.Table, size: int) -> Iterator[pa.RecordBatch]:
 
 
 def _sorted_runs(batches: Iterator[pa.RecordBatch], lead: int) -> Iterator[pa.Table]:
-    """Consecutive sorted rows, about ``BLOCK_ROWS`` at once, never parting equal beginnings of one block."""
+    """Consecutive sorted rows, about ``RUN_ROWS`` at once, never parting equal beginnings of one block."""
     import pyarrow.compute as pc
 
     kept, n = [], 0
     for batch in batches:
-        for a in range(0, batch.num_rows, BLOCK_ROWS):
-            kept.append(pa.Table.from_batches([batch.slice(a, BLOCK_ROWS)]))
+        for a in range(0, batch.num_rows, RUN_ROWS):
+            kept.append(pa.Table.from_batches([batch.slice(a, RUN_ROWS)]))
             n += kept[-1].num_rows
-            if n < BLOCK_ROWS:
+            if n < RUN_ROWS:
                 continue
             rows = pa.concat_tables(kept).combine_chunks()
             begin = pc.binary_slice(rows["suffix"], 0, lead)
