@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from returnlab.llm.arrow_text import SPACE, blocks, text_bytes
+from returnlab.llm.arrow_text import SPACE, blocks, give_back_memory, text_bytes
 
 #: Distinct pieces a worker remembers before it starts afresh.
 MAX_PIECES = 200_000
@@ -103,6 +103,11 @@ class Codec:
         self.slot: dict[bytes, int] = {}
         self.ids, self.at = np.zeros(0, np.uint32), np.zeros(1, np.int32)
 
+    def release(self) -> None:
+        """Forget remembered pieces at the end of a task."""
+        self._forget()
+        give_back_memory()
+
     def _slots(self, pieces: list[bytes]) -> np.ndarray:
         new = [p for p in pieces if p not in self.slot]
         if len(self.slot) + len(new) > MAX_PIECES:
@@ -172,11 +177,12 @@ def codec(tokenizer_json: str) -> Codec:
     return Codec(tokenizer_json)
 
 
-def _map(docs: DataFrame, columns: tuple[str, str], out: str, rows: Callable[[pa.RecordBatch], dict]) -> DataFrame:
+def _map(docs: DataFrame, columns: tuple[str, str], out: str, tokenizer_json: str, rows: Callable[[pa.RecordBatch], dict]) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
                 yield pa.RecordBatch.from_pydict(rows(batch))
+        codec(tokenizer_json).release()
 
     return docs.select(*columns).mapInArrow(run, out)
 
@@ -187,7 +193,7 @@ def encode(docs: DataFrame, tokenizer_json: str) -> DataFrame:
         ids, offsets = codec(tokenizer_json).encode(batch.column(1))
         return {"doc_id": batch.column(0), "ids": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids.astype(np.int32)))}
 
-    return _map(docs, ("doc_id", "text"), "doc_id long, ids array<int>", rows)
+    return _map(docs, ("doc_id", "text"), "doc_id long, ids array<int>", tokenizer_json, rows)
 
 
 def decode(encoded: DataFrame, tokenizer_json: str) -> DataFrame:
@@ -198,7 +204,7 @@ def decode(encoded: DataFrame, tokenizer_json: str) -> DataFrame:
         ids = lists.flatten().to_numpy(zero_copy_only=False).astype(np.uint32)
         return {"doc_id": batch.column(0), "text": pa.array(codec(tokenizer_json).decode(ids, np.r_[0, np.cumsum(counts)]), pa.string())}
 
-    return _map(encoded, ("doc_id", "ids"), "doc_id long, text string", rows)
+    return _map(encoded, ("doc_id", "ids"), "doc_id long, text string", tokenizer_json, rows)
 
 
 def round_trip_digests(docs: DataFrame, tokenizer_json: str) -> DataFrame:
@@ -215,4 +221,4 @@ def round_trip_digests(docs: DataFrame, tokenizer_json: str) -> DataFrame:
             "decoded_sha256": [hashlib.sha256(t.encode()).hexdigest() for t in c.decode(ids, offsets)],
         }
 
-    return _map(docs, ("doc_id", "text"), "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string", rows)
+    return _map(docs, ("doc_id", "text"), "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string", tokenizer_json, rows)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from returnlab.llm.arrow_text import SPACE, list_column, mix, text_bytes, word_hashes
+from returnlab.llm.arrow_text import SPACE, give_back_memory, list_column, mix, text_bytes, word_hashes
 from returnlab.llm.components import components
 from returnlab.llm.selection import keep_chosen
 from returnlab.operators.joins import broadcast_if_small
@@ -74,6 +74,7 @@ def _sets(docs: DataFrame, words: int, early: float) -> DataFrame:
                     [part.column(0), pa.array(np.diff(o)), *(pa.array(_signed(c[o[1:]] - c[o[:-1]])) for c in sums),
                      list_column(_signed(s[s < top]), np.bincount(row[s < top], minlength=part.num_rows), pa.int64()).cast(pa.list_(pa.int64()))],
                     ["doc_id", "n_shingles", "set_a", "set_b", "shingles"])
+        give_back_memory()
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, set_a long, set_b long, shingles array<long>")
 

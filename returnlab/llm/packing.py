@@ -123,5 +123,6 @@ def pack(docs: DataFrame, tokenizer_json: str, end_id: int, size: int = SEQUENCE
                 yield packed()
         packer.pour()
         yield packed()
+        codec(tokenizer_json).release()
 
     return docs.select("doc_id", "text").mapInArrow(run, PIECES)

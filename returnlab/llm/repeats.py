@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from returnlab.llm.arrow_text import mix, text_bytes
+from returnlab.llm.arrow_text import give_back_memory, mix, text_bytes
 from returnlab.operators.joins import broadcast_if_small
 from returnlab.session import new_job_dir
 
@@ -101,6 +101,7 @@ def _index(docs: DataFrame, size: int, lead: int) -> DataFrame:
             for row, start, at, end, begin, around in _suffixes(*text_bytes(batch.column(1)), size, lead):
                 yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row)), *map(pa.array, (start, at, end, begin.view(np.int64), around.view(np.int64)))],
                                                  ["doc_id", "start", "at", "end", "lead", "around"])
+        give_back_memory()
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, start long, at long, end long, lead long, around long")
 
@@ -226,6 +227,7 @@ def repeated_spans(docs: DataFrame, size: int = REPEAT_BYTES, lead: int = LEAD_B
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _sorted_runs(batches, lead):
             yield from _compare(rows, size)
+        give_back_memory()
 
     begin = F.substring("suffix", 1, lead)
     (_surroundings(docs.select("doc_id", "text").join(places, "doc_id"))
