@@ -45,13 +45,13 @@ def learn_rotation(x: np.ndarray, seed: int, rounds: int = 50) -> np.ndarray:
     """Iterative quantisation: turn principal axes until the signs along them lose least. All
     planes between signs pass through the origin, so how often two vectors differ depends
     on the angle between them alone."""
-    _, _, axes = np.linalg.svd(x, full_matrices=True)
-    flat = x @ axes.T
+    _, axes = np.linalg.eigh(x.T @ x)
+    flat = x @ axes
     turn, _ = np.linalg.qr(np.random.default_rng(seed).normal(size=(x.shape[1], x.shape[1])))
     for _ in range(rounds):
         u, _, v = np.linalg.svd(np.where(flat @ turn >= 0, 1.0, -1.0).T @ flat)
         turn = (u @ v).T
-    return axes.T @ turn
+    return axes @ turn
 
 
 def table_plan(n: int, min_cosine: float, recall: float = RECALL) -> tuple[int, int]:
