@@ -27,6 +27,8 @@ FEATURES = 20_000
 MIN_CHI2 = 10.8
 #: Labelled texts that the regression is fitted on; ratios and the choice of n-grams use all of them.
 FIT_ROWS = 20_000
+#: Texts that one step of the regression handles at once.
+FIT_PART = 500
 
 _HASH = np.uint64(0x9E3779B97F4A7C15)
 _FOLD = LOWER.copy()
@@ -86,12 +88,18 @@ def _count(labelled: DataFrame) -> DataFrame:
 
 
 def _fit(sets: list[np.ndarray], toxic: np.ndarray, ratio: np.ndarray, steps: int = 30, penalty: float = 1.0) -> tuple[np.ndarray, float]:
-    """Logistic regression on presence times ratio, by Newton steps along conjugate directions."""
-    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    col = np.concatenate(sets) if len(row) else np.zeros(0, np.int64)
-    value = ratio[col]
-    times = lambda w: np.bincount(row, value * w[col], len(sets))
-    back = lambda r: np.bincount(col, value * r[row], len(ratio))
+    """Logistic regression on presence times ratio, by Newton steps along conjugate
+    directions. Texts are gone through in parts, so that only the sets take memory."""
+    parts = [(a, np.concatenate(sets[a:a + FIT_PART]), np.array([len(s) for s in sets[a:a + FIT_PART]])) for a in range(0, len(sets), FIT_PART)]
+    sets.clear()
+
+    def times(w: np.ndarray) -> np.ndarray:
+        value = ratio * w
+        return np.concatenate([np.bincount(np.repeat(np.arange(len(n)), n), value[col], len(n)) for _, col, n in parts])
+
+    def back(r: np.ndarray) -> np.ndarray:
+        return ratio * sum(np.bincount(col, np.repeat(r[a:a + len(n)], n), len(ratio)) for a, col, n in parts)
+
     w, b = np.zeros(len(ratio)), float(np.log((toxic.sum() + 1) / (len(toxic) - toxic.sum() + 1)))
     for _ in range(steps):
         p = 1 / (1 + np.exp(-np.clip(times(w) + b, -30, 30)))
@@ -136,16 +144,22 @@ def learn(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> Classifier:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own: list[set[int]] = [set() for _ in range(batch.num_rows)]
-            for rows, found in ngram_buckets(*text_bytes(batch.column(1)), place >= 0):
-                for r, f in zip(rows.tolist(), place[found].tolist()):
-                    own[r].add(f)
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2).cast(pa.int32()), pa.array([sorted(s) for s in own], pa.list_(pa.int32()))],
-                                             ["doc_id", "toxic", "features"])
-
-    sample = (labelled.mapInArrow(run, "doc_id long, toxic int, features array<int>")
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_rows).collect())
-    w, bias = _fit([np.array(r["features"], np.int64) for r in sample], np.array([r["toxic"] for r in sample], float), ratio)
+            pairs = [r << BUCKET_BITS | place[f] for r, f in ngram_buckets(*text_bytes(batch.column(1)), place >= 0)]
+            found = np.unique(np.concatenate(pairs)) if pairs else np.zeros(0, np.int64)
+            ends = np.searchsorted(found >> BUCKET_BITS, np.arange(1, batch.num_rows))
+            own = np.split((found & ((1 << BUCKET_BITS) - 1)).astype(np.int32), ends)
+            yield pa.RecordBatch.from_arrays([batch.column(2).cast(pa.int32()), pa.array([o.tobytes() for o in own[:batch.num_rows]], pa.binary())],
+                                             ["toxic", "features"])
+
+    # The rows with the smallest hashes are the sample; only their texts are read again.
+    by_hash = F.xxhash64("doc_id")
+    last = labelled.select(by_hash.alias("h")).orderBy("h").limit(fit_rows).agg(F.max("h")).first()[0]
+    sample = labelled.where(by_hash <= last).mapInArrow(run, "toxic int, features binary").limit(fit_rows).toLocalIterator()
+    sets, toxic = [], []
+    for row in sample:
+        sets.append(np.frombuffer(row["features"], np.int32))
+        toxic.append(row["toxic"])
+    w, bias = _fit(sets, np.array(toxic, float), ratio)
     weights[buckets] = w * ratio
     return Classifier(weights, bias)
 
