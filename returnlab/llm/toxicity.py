@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -17,9 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from returnlab.llm.arrow_text import LOWER, blocks, text_bytes
+from returnlab.session import new_job_dir
 
 LENGTHS = (3, 4, 5)
 BUCKET_BITS = 20
+#: Bytes of text hashed at once; small enough for the processor's cache.
+BLOCK_BYTES = 1 << 18
 
 #: N-grams that the classifier uses: at most so many, those whose counts differ most between the classes.
 FEATURES = 20_000
@@ -35,29 +39,40 @@ _FOLD = LOWER.copy()
 _FOLD[[b for b in range(128) if not (48 <= b < 58 or 65 <= b < 91 or 97 <= b < 123)]] = 32
 
 
-def ngram_buckets(data: np.ndarray, offsets: np.ndarray, wanted: np.ndarray | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Block by block, the distinct (row, bucket) pairs of all n-grams of ``LENGTHS`` bytes;
-    with ``wanted``, only of buckets where it is true. A row longer than a block is
-    seen in parts."""
-    for a, b in blocks(data, offsets):
+def ngram_buckets(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """(row, buckets of all its n-grams of ``LENGTHS`` bytes, repeats included), row by row.
+    A row longer than a block comes in several parts."""
+    for a, b in blocks(data, offsets, BLOCK_BYTES):
         part = _FOLD[data[a:b + max(LENGTHS)]].astype(np.uint64)
-        rows = np.searchsorted(offsets, np.arange(a, b), "right") - 1 if wanted is None else None
-        keys = []
-        code = np.zeros(b - a, np.uint64)
-        for i in range(max(LENGTHS)):
-            n = min(b - a, len(part) - i)
-            if n <= 0:
-                break
-            code = code[:n] << np.uint64(8) | part[i:i + n]
-            if i + 1 not in LENGTHS:
-                continue
-            bucket = ((code + np.uint64(i + 1)) * _HASH) >> np.uint64(64 - BUCKET_BITS)
-            at = np.arange(n) if wanted is None else np.flatnonzero(wanted[bucket])
-            row = rows[:n] if wanted is None else np.searchsorted(offsets, at + a, "right") - 1
-            inside = at + a + i + 1 <= offsets[row + 1]
-            keys.append((row[inside].astype(np.uint64) << np.uint64(BUCKET_BITS)) | bucket[at[inside]])
-        found = np.unique(np.concatenate(keys)) if keys else np.zeros(0, np.uint64)
-        yield (found >> np.uint64(BUCKET_BITS)).astype(np.int64), (found & np.uint64((1 << BUCKET_BITS) - 1)).astype(np.int64)
+        code, buckets = part, []
+        for i in range(1, max(LENGTHS)):
+            code = code[:-1] << np.uint64(8) | part[i:]
+            if i + 1 in LENGTHS:
+                buckets.append((((code + np.uint64(i + 1)) * _HASH) >> np.uint64(64 - BUCKET_BITS)).view(np.int64))
+        for row in range(int(np.searchsorted(offsets, a, "right")) - 1, int(np.searchsorted(offsets, b, "left"))):
+            start, end = max(0, int(offsets[row]) - a), int(offsets[row + 1]) - a
+            yield row, np.concatenate([found[start:max(start, min(b - a, end - n + 1))] for n, found in zip(LENGTHS, buckets)])
+
+
+def _whole_rows(parts: Iterator[tuple[int, np.ndarray]]) -> Iterator[tuple[int, np.ndarray]]:
+    """Parts of one row joined, so that each row comes once."""
+    for row, same in groupby(parts, key=lambda part: part[0]):
+        first, *more = (buckets for _, buckets in same)
+        yield row, np.unique(np.concatenate([first, *(np.unique(m) for m in more)])) if more else first
+
+
+def _features(column: pa.Array | pa.ChunkedArray, place: np.ndarray, n: int) -> Iterator[np.ndarray]:
+    """Of every row in order, which of ``n`` features it holds; ``place`` has each bucket's feature, n for none."""
+    done, there = 0, np.zeros(n + 1, bool)
+    for row, buckets in ngram_buckets(*text_bytes(column)):
+        while done < row:
+            yield np.flatnonzero(there[:n])
+            there[:] = False
+            done += 1
+        there[place[buckets]] = True
+    for _ in range(done, len(column)):
+        yield np.flatnonzero(there[:n])
+        there[:] = False
 
 
 @dataclass
@@ -73,12 +88,10 @@ def _count(labelled: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n = np.zeros((2, (1 << BUCKET_BITS) + 1), np.int32)
         for batch in batches:
-            toxic = batch.column(1).to_numpy(zero_copy_only=False).astype(bool)
-            n[1, -1] += toxic.sum()
-            n[0, -1] += (~toxic).sum()
-            for rows, buckets in ngram_buckets(*text_bytes(batch.column(0))):
-                n[1, :-1] += np.bincount(buckets[toxic[rows]], minlength=1 << BUCKET_BITS).astype(np.int32)
-                n[0, :-1] += np.bincount(buckets[~toxic[rows]], minlength=1 << BUCKET_BITS).astype(np.int32)
+            toxic = batch.column(1).to_numpy(zero_copy_only=False).astype(int)
+            n[:, -1] += np.bincount(toxic, minlength=2).astype(np.int32)
+            for row, buckets in _whole_rows(ngram_buckets(*text_bytes(batch.column(0)))):
+                n[toxic[row]][buckets] += 1  # counts a repeated bucket once
         there = np.flatnonzero(n.any(0))
         names = np.where(there == 1 << BUCKET_BITS, -1, there)
         yield pa.RecordBatch.from_pydict({"bucket": names.astype(np.int32), "toxic": n[1, there], "other": n[0, there]})
@@ -95,7 +108,8 @@ def _fit(sets: list[np.ndarray], toxic: np.ndarray, ratio: np.ndarray, steps: in
 
     def times(w: np.ndarray) -> np.ndarray:
         value = ratio * w
-        return np.concatenate([np.bincount(np.repeat(np.arange(len(n)), n), value[col], len(n)) for _, col, n in parts])
+        sums = [(np.concatenate([[0.0], np.cumsum(value[col])]), np.cumsum(n), n) for _, col, n in parts]
+        return np.concatenate([total[end] - total[end - n] for total, end, n in sums])
 
     def back(r: np.ndarray) -> np.ndarray:
         return ratio * sum(np.bincount(col, np.repeat(r[a:a + len(n)], n), len(ratio)) for a, col, n in parts)
@@ -107,8 +121,9 @@ def _fit(sets: list[np.ndarray], toxic: np.ndarray, ratio: np.ndarray, steps: in
         curve = lambda d, db: (back(h * (times(d) + db)) + penalty * d, (h * (times(d) + db)).sum())
         d, db, r, rb = np.zeros_like(w), 0.0, -g, -gb
         q, qb, size = r.copy(), rb, r @ r + rb * rb
+        enough = size * min(0.01, size ** 0.5 / len(toxic))  # early steps need only a rough direction
         for _ in range(25):
-            if size < 1e-10:
+            if size <= max(enough, 1e-10):
                 break
             c, cb = curve(q, qb)
             step = size / (q @ c + qb * cb)
@@ -125,7 +140,9 @@ def learn(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> Classifier:
     """A classifier from rows with ``doc_id``, ``text`` and ``toxic`` (1 or 0). Rows with a null
     label or text teach nothing; without both classes every text gets the same score."""
     labelled = labelled.where("text is not null and toxic in (0, 1)").select("doc_id", "text", "toxic")
-    counts = _count(labelled)
+    path = new_job_dir(labelled.sparkSession, "ngram_counts")
+    _count(labelled).write.parquet(path)
+    counts = labelled.sparkSession.read.parquet(path)
     total = counts.where("bucket = -1").first()
     weights = np.zeros(1 << BUCKET_BITS, np.float32)
     if total is None or not total["toxic"] or not total["other"]:
@@ -139,16 +156,13 @@ def learn(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> Classifier:
         return Classifier(weights, float(np.log(t / o)))
     buckets = np.array([r["bucket"] for r in chosen])
     ratio = np.log((np.array([r["toxic"] for r in chosen]) + 1) / (t + 2)) - np.log((np.array([r["other"] for r in chosen]) + 1) / (o + 2))
-    place = np.full(1 << BUCKET_BITS, -1, np.int32)
+    place = np.full(1 << BUCKET_BITS, len(buckets), np.int32)
     place[buckets] = np.arange(len(buckets))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            pairs = [r << BUCKET_BITS | place[f] for r, f in ngram_buckets(*text_bytes(batch.column(1)), place >= 0)]
-            found = np.unique(np.concatenate(pairs)) if pairs else np.zeros(0, np.int64)
-            ends = np.searchsorted(found >> BUCKET_BITS, np.arange(1, batch.num_rows))
-            own = np.split((found & ((1 << BUCKET_BITS) - 1)).astype(np.int32), ends)
-            yield pa.RecordBatch.from_arrays([batch.column(2).cast(pa.int32()), pa.array([o.tobytes() for o in own[:batch.num_rows]], pa.binary())],
+            own = [found.astype(np.int32).tobytes() for found in _features(batch.column(1), place, len(buckets))]
+            yield pa.RecordBatch.from_arrays([batch.column(2).cast(pa.int32()), pa.array(own, pa.binary())],
                                              ["toxic", "features"])
 
     # The rows with the smallest hashes are the sample; only their texts are read again.
@@ -168,11 +182,12 @@ def score_toxicity(docs: DataFrame, model: Classifier) -> DataFrame:
     """doc_id and score (0 to 1, higher: more likely toxic) of every row of ``docs``, from
     the whole text alone. Null and empty texts get the score of a text without any used n-gram."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted = model.weights != 0
+        used = np.flatnonzero(model.weights)
+        weights = model.weights[used].astype(np.float64)
+        place = np.full(1 << BUCKET_BITS, len(used), np.int32)
+        place[used] = np.arange(len(used))
         for batch in batches:
-            pairs = [r.astype(np.int64) << BUCKET_BITS | b for r, b in ngram_buckets(*text_bytes(batch.column(1)), wanted)]
-            found = np.unique(np.concatenate(pairs)) if pairs else np.zeros(0, np.int64)
-            odds = np.bincount(found >> BUCKET_BITS, model.weights[found & ((1 << BUCKET_BITS) - 1)], batch.num_rows) + model.bias
+            odds = np.array([weights[found].sum() for found in _features(batch.column(1), place, len(used))], float) + model.bias
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(1 / (1 + np.exp(-np.clip(odds, -30, 30))))], ["doc_id", "score"])
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, score double")

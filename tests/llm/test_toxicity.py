@@ -1,8 +1,10 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 
 from returnlab.llm import queries, toxicity
+from returnlab.llm.arrow_text import text_bytes
 from tests.llm.rows import documents
 
 
@@ -28,8 +30,21 @@ def test_odd_texts(spark):
     assert toxicity.score_toxicity(documents(spark, []), toxicity.learn(labelled.limit(0))).count() == 0
 
 
-def test_distinct_ngrams_of_each_row():
+def test_ngrams_of_each_row():
     data = np.frombuffer(b"abcdabcdXY", np.uint8)
-    pairs = [(r, b) for rows, buckets in toxicity.ngram_buckets(data, np.array([0, 8, 8, 10])) for r, b in zip(rows, buckets)]
-    assert len(pairs) == len(set(pairs)) == 4 + 4 + 4  # abcd repeats with period 4; two bytes have no n-gram
-    assert {r for r, _ in pairs} == {0}
+    rows = dict(toxicity._whole_rows(toxicity.ngram_buckets(data, np.array([0, 8, 8, 10]))))
+    assert len(set(rows[0].tolist())) == 4 + 4 + 4  # abcd repeats with period 4
+    assert all(len(buckets) == 0 for row, buckets in rows.items() if row != 0)  # two bytes have no n-gram
+
+
+def test_features_of_rows_longer_than_a_block(monkeypatch):
+    texts = ["", "one two three", None, " ".join(f"word{i % 97} {i}" for i in range(400)), "ab", "one two three", ""]
+    size = 1 << toxicity.BUCKET_BITS
+    whole = [f.tolist() for f in toxicity._features(pa.array(texts), np.arange(size), size)]
+    monkeypatch.setattr(toxicity, "BLOCK_BYTES", 64)
+    parts = [f.tolist() for f in toxicity._features(pa.array(texts), np.arange(size), size)]
+    counted = [set(b.tolist()) for _, b in toxicity._whole_rows(toxicity.ngram_buckets(*text_bytes(pa.array([texts[3]]))))]
+    distinct = {texts[3][i:i + n] for n in toxicity.LENGTHS for i in range(len(texts[3]) - n + 1)}
+    assert parts == whole and counted == [set(whole[3])]
+    assert whole[0] == whole[2] == whole[4] == whole[6] == [] and whole[1] == whole[5] and len(whole[1]) == 11 + 10 + 9
+    assert 0.99 * len(distinct) < len(whole[3]) <= len(distinct)
