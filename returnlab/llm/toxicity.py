@@ -25,7 +25,7 @@ BUCKET_BITS = 20
 #: Bytes of text hashed at once; small enough for the processor's cache.
 BLOCK_BYTES = 1 << 18
 
-#: N-grams that the classifier uses: at most so many, those whose counts differ most between the classes.
+#: N-grams that the classifier uses: at most so many (16 bits each), those whose counts differ most between the classes.
 FEATURES = 20_000
 #: A chi-squared value that one n-gram in a thousand reaches by chance.
 MIN_CHI2 = 10.8
@@ -108,31 +108,38 @@ def _fit(sets: list[np.ndarray], toxic: np.ndarray, ratio: np.ndarray, steps: in
 
     def times(w: np.ndarray) -> np.ndarray:
         value = ratio * w
-        sums = [(np.concatenate([[0.0], np.cumsum(value[col])]), np.cumsum(n), n) for _, col, n in parts]
-        return np.concatenate([total[end] - total[end - n] for total, end, n in sums])
+        sums = []
+        for _, col, n in parts:
+            total, end = np.r_[0.0, np.cumsum(value.take(col.astype(np.int64)))], np.cumsum(n)
+            sums.append(total[end] - total[end - n])
+        return np.concatenate(sums)
 
     def back(r: np.ndarray) -> np.ndarray:
         return ratio * sum(np.bincount(col, np.repeat(r[a:a + len(n)], n), len(ratio)) for a, col, n in parts)
 
     w, b = np.zeros(len(ratio)), float(np.log((toxic.sum() + 1) / (len(toxic) - toxic.sum() + 1)))
+    start = 0.0
     for _ in range(steps):
         p = 1 / (1 + np.exp(-np.clip(times(w) + b, -30, 30)))
         g, gb, h = back(p - toxic) + penalty * w, (p - toxic).sum(), p * (1 - p) + 1e-6
         curve = lambda d, db: (back(h * (times(d) + db)) + penalty * d, (h * (times(d) + db)).sum())
+        own, own_b = ratio * back(h) + penalty, h.sum()  # curvature along each weight; steps are measured by it
         d, db, r, rb = np.zeros_like(w), 0.0, -g, -gb
-        q, qb, size = r.copy(), rb, r @ r + rb * rb
-        enough = size * min(0.01, size ** 0.5 / len(toxic))  # early steps need only a rough direction
+        q, qb = r / own, rb / own_b
+        size = r @ q + rb * qb
+        start = start or size
+        if size <= 1e-4 * start:  # the slope is a hundredth of the first one
+            break
+        enough = size / 100
         for _ in range(25):
-            if size <= max(enough, 1e-10):
+            if size <= enough:
                 break
             c, cb = curve(q, qb)
             step = size / (q @ c + qb * cb)
             d, db, r, rb = d + step * q, db + step * qb, r - step * c, rb - step * cb
-            size, old = r @ r + rb * rb, size
-            q, qb = r + size / old * q, rb + size / old * qb
+            size, old = r @ (r / own) + rb * rb / own_b, size
+            q, qb = r / own + size / old * q, rb / own_b + size / old * qb
         w, b = w + d, b + db
-        if np.abs(d).max(initial=abs(db)) < 1e-4:
-            break
     return w, b
 
 
@@ -161,7 +168,7 @@ def learn(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> Classifier:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own = [found.astype(np.int32).tobytes() for found in _features(batch.column(1), place, len(buckets))]
+            own = [found.astype(np.uint16).tobytes() for found in _features(batch.column(1), place, len(buckets))]
             yield pa.RecordBatch.from_arrays([batch.column(2).cast(pa.int32()), pa.array(own, pa.binary())],
                                              ["toxic", "features"])
 
@@ -171,7 +178,7 @@ def learn(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> Classifier:
     sample = labelled.where(by_hash <= last).mapInArrow(run, "toxic int, features binary").limit(fit_rows).toLocalIterator()
     sets, toxic = [], []
     for row in sample:
-        sets.append(np.frombuffer(row["features"], np.int32))
+        sets.append(np.frombuffer(row["features"], np.uint16))
         toxic.append(row["toxic"])
     w, bias = _fit(sets, np.array(toxic, float), ratio)
     weights[buckets] = w * ratio
