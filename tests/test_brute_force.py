@@ -81,6 +81,24 @@ def test_acf_and_pacf(spark):
         assert pac[k] == pytest.approx(phi[-1], abs=1e-8)
 
 
+def test_arima_finds_orders_up_to_five(spark):
+    rows = []
+    start = dt.date(2013, 1, 1)
+    for key, ar, ma in ((1, 0.6, 0.0), (2, 0.0, 0.7), (3, 0.0, 0.0)):
+        shock = np.random.default_rng(2).normal(size=465)
+        x = shock.copy()
+        for t in range(5, len(x)):
+            x[t] += ar * x[t - 5] + ma * shock[t - 5]
+        rows += [("manufacturer", key, start + dt.timedelta(days=i), float(0.5 + 0.05 * v)) for i, v in enumerate(x[100:])]
+    # One early value among equal ones: no order explains it better than the mean.
+    rows += [("manufacturer", 4, start + dt.timedelta(days=i), float(i == 0)) for i in range(10)]
+    df = spark.createDataFrame(rows, "level string, manufacturer_id long, order_date date, return_rate double")
+    got = {r["manufacturer_id"]: r for r in timeseries.auto_arima(df).collect()}
+    assert {k: (r["p"], r["d"], r["q"]) for k, r in got.items()} == {1: (5, 0, 0), 2: (0, 0, 5), 3: (0, 0, 0), 4: (0, 0, 0)}
+    assert got[1]["coefficients"][5] == pytest.approx(0.6, abs=0.1)
+    assert got[2]["coefficients"][5] == pytest.approx(0.7, abs=0.15)
+
+
 def _midranks(v):
     v = np.asarray(v, dtype=float)
     order = np.argsort(v, kind="mergesort")
