@@ -2,7 +2,8 @@
 
 A rotation is learned that turns vectors into balanced binary codes. The codes are cut
 into short parts, one per table, and vectors of the same label that agree in a part meet
-in that table's bucket, where their original vectors are compared by cosine. Part
+in that table's bucket, where their original vectors are compared by cosine. Vectors
+of different lengths have rotations and buckets of their own. Part
 length follows the number of vectors, so buckets keep their size, and the number of
 tables follows from the wanted recall. Crowded buckets are split into blocks, each
 pair of which is a group of its own; equal vectors are compared once.
@@ -112,40 +113,45 @@ def linked_vectors(rows: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame
     component_id (smallest vec_id that links lead to, its own included) and kept of every row.
 
     ``rows`` has vec_id, label and embedding. A vector links with nothing when its label
-    is null, when it is null, empty or zero, has a null or non-finite component, or has
-    another length than most vectors. Rows that repeat a vector are linked with each other.
+    is null, or when it is null, empty or zero or has a null or non-finite component. Only
+    vectors of equal length are linked. Rows that repeat a vector are linked with each other.
     """
     spark, folder = rows.sparkSession, new_job_dir(rows.sparkSession, "vector_links")
     value = F.col("embedding")
     sound = (F.col("label").isNotNull() & (F.size(value) > 0)
              & F.forall(value, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))) & F.exists(value, lambda v: v != 0))
     sound_rows = rows.select("vec_id", "label", "embedding").where(F.coalesce(sound, F.lit(False)))
-    width = sound_rows.groupBy(F.size(value).alias("width")).count().orderBy(F.desc("count"), "width").first()
     alone = rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
-    if width is None:
-        return alone.withColumn("kept", F.lit(True))
-    sound_rows = sound_rows.where(F.size(value) == width["width"])
     distinct = sound_rows.groupBy("label", "embedding").agg(F.min("vec_id").alias("id"), F.count(F.lit(1)).alias("copies"))
     distinct.write.parquet(f"{folder}/distinct")
     distinct = spark.read.parquet(f"{folder}/distinct")
 
-    sample = unit(np.array([r["embedding"] for r in distinct.orderBy(F.xxhash64("id"), "id").limit(FIT_ROWS).select("embedding").collect()]))
-    bits, tables = table_plan(distinct.count(), min_cosine)
-    turns = np.concatenate([learn_rotation(sample, k) for k in range(math.ceil(bits * tables / width["width"]))], axis=1)[:, :bits * tables]
+    turns = {}
+    for width, n in distinct.groupBy(F.size(value).alias("width")).count().orderBy("width").collect():
+        rows_of_width = distinct.where(F.size(value) == width).orderBy(F.xxhash64("id"), "id").limit(FIT_ROWS)
+        sample = unit(np.array([r["embedding"] for r in rows_of_width.select("embedding").collect()]))
+        bits, tables = table_plan(n, min_cosine)
+        turn = np.concatenate([learn_rotation(sample, k) for k in range(math.ceil(bits * tables / width))], axis=1)[:, :bits * tables]
+        turns[width] = turn, tables, bits
+    if not turns:
+        return alone.withColumn("kept", F.lit(True))
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                x = unit(batch.column(3).flatten().to_numpy().reshape(batch.num_rows, -1))
-                signs = (x @ turns >= 0).reshape(len(x), tables, bits)
+            widths = batch.column(4).to_numpy()
+            for width in np.unique(widths):
+                part = batch.filter(pa.array(widths == width))
+                turn, tables, bits = turns[int(width)]
+                x = unit(part.column(3).flatten().to_numpy().reshape(part.num_rows, -1))
+                signs = (x @ turn >= 0).reshape(len(x), tables, bits)
                 codes = signs @ (1 << np.arange(bits))
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(list(codes.astype(np.int32)), pa.list_(pa.int32()))], [*batch.schema.names, "codes"])
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(list(codes.astype(np.int32)), pa.list_(pa.int32()))], [*part.schema.names, "codes"])
 
     kind = dict(distinct.dtypes)
-    coded = distinct.select("id", "copies", F.xxhash64("label").alias("label"), "embedding").mapInArrow(
-        code, f"id long, copies long, label long, embedding {kind['embedding']}, codes array<int>")
+    coded = distinct.select("id", "copies", F.xxhash64("label").alias("label"), "embedding", F.size(value).alias("width")).mapInArrow(
+        code, f"id long, copies long, label long, embedding {kind['embedding']}, width int, codes array<int>")
     placed = coded.select("*", F.posexplode("codes").alias("table", "code"))
-    bucket = ["label", "table", "code"]
+    bucket = ["label", "width", "table", "code"]
     crowded = (placed.groupBy(*bucket).count().where(F.col("count") > BLOCK_ROWS)
                .select(*bucket, F.ceil(F.col("count") / BLOCK_ROWS).alias("blocks")))
     spread = (placed.join(broadcast_if_small(crowded), bucket, "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))

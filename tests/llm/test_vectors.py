@@ -52,6 +52,18 @@ def test_crowded_buckets_and_odd_vectors(spark, monkeypatch):
     assert all(found[i] == (0, i, True) for i in range(200, 209))
 
 
+def test_vectors_of_every_length_are_linked(spark):
+    pick = np.random.default_rng(5)
+    rows = []
+    for first, width, n in ((0, 8, 40), (100, 5, 20), (200, 1, 3)):
+        base = pick.uniform(1, 2, size=width)
+        rows += [(first + i, [float(v) for v in base + 0.01 * pick.normal(size=width)], 1) for i in range(n)]
+        rows.append((first + 50, rows[-1][1], 1))
+    found = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in
+             vectors.linked_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
+    assert found == {i: ({0: 40, 100: 20, 200: 3}[i // 100 * 100], i // 100 * 100) for i, _, _ in rows}
+
+
 def test_empty_table(spark):
     assert vectors.linked_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
 
