@@ -25,9 +25,7 @@ BUCKET_BITS = 20
 #: Bytes of text hashed at once; small enough for the processor's cache.
 BLOCK_BYTES = 1 << 18
 
-#: N-grams that the classifier uses: at most so many (16 bits each), those whose counts differ most between the classes.
-FEATURES = 20_000
-#: A chi-squared value that one n-gram in a thousand reaches by chance.
+#: The classifier uses every n-gram with at least this chi-squared value, which one in a thousand reaches by chance.
 MIN_CHI2 = 10.8
 #: Labelled texts that the regression is fitted on; ratios and the choice of n-grams use all of them.
 FIT_ROWS = 20_000
@@ -158,17 +156,17 @@ def learn(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> Classifier:
     a, b = F.col("toxic"), F.col("other")
     chi2 = (t + o) * F.pow(a * (o - b) - b * (t - a), 2) / ((a + b) * (t + o - a - b) * t * o)
     chosen = (counts.where((F.col("bucket") >= 0) & (a + b < t + o)).withColumn("chi2", chi2).where(F.col("chi2") >= MIN_CHI2)
-              .orderBy(F.desc("chi2"), "bucket").limit(FEATURES).collect())
-    if not chosen:
+              .select("bucket", "toxic", "other").orderBy("bucket").toArrow())
+    if not chosen.num_rows:
         return Classifier(weights, float(np.log(t / o)))
-    buckets = np.array([r["bucket"] for r in chosen])
-    ratio = np.log((np.array([r["toxic"] for r in chosen]) + 1) / (t + 2)) - np.log((np.array([r["other"] for r in chosen]) + 1) / (o + 2))
+    buckets, with_toxic, with_other = (c.to_numpy() for c in chosen.columns)
+    ratio = np.log((with_toxic + 1) / (t + 2)) - np.log((with_other + 1) / (o + 2))
     place = np.full(1 << BUCKET_BITS, len(buckets), np.int32)
     place[buckets] = np.arange(len(buckets))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own = [found.astype(np.uint16).tobytes() for found in _features(batch.column(1), place, len(buckets))]
+            own = [found.astype(np.uint32).tobytes() for found in _features(batch.column(1), place, len(buckets))]
             yield pa.RecordBatch.from_arrays([batch.column(2).cast(pa.int32()), pa.array(own, pa.binary())],
                                              ["toxic", "features"])
 
@@ -178,7 +176,7 @@ def learn(labelled: DataFrame, fit_rows: int = FIT_ROWS) -> Classifier:
     sample = labelled.where(by_hash <= last).mapInArrow(run, "toxic int, features binary").limit(fit_rows).toLocalIterator()
     sets, toxic = [], []
     for row in sample:
-        sets.append(np.frombuffer(row["features"], np.uint16))
+        sets.append(np.frombuffer(row["features"], np.uint32))
         toxic.append(row["toxic"])
     w, bias = _fit(sets, np.array(toxic, float), ratio)
     weights[buckets] = w * ratio

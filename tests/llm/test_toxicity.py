@@ -48,3 +48,10 @@ def test_features_of_rows_longer_than_a_block(monkeypatch):
     assert parts == whole and counted == [set(whole[3])]
     assert whole[0] == whole[2] == whole[4] == whole[6] == [] and whole[1] == whole[5] and len(whole[1]) == 11 + 10 + 9
     assert 0.99 * len(distinct) < len(whole[3]) <= len(distinct)
+
+
+def test_every_telling_ngram_has_a_weight(spark):
+    letters = np.frombuffer(b"abcdefghijklmnopqrstuvwxyz0123456789", np.uint8)
+    made_up = letters[np.random.default_rng(1).integers(0, 36, 10_000)].tobytes().decode()  # random letters that stand for toxic text
+    labelled = spark.createDataFrame([(i, made_up if i % 2 else "a good day", i % 2) for i in range(40)], "doc_id long, text string, toxic int")
+    assert np.count_nonzero(toxicity.learn(labelled).weights) > 25_000
