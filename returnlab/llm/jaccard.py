@@ -95,7 +95,8 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def linked_documents(docs: DataFrame, percent: int = PERCENT, words: int = WORDS, early: float = EARLY) -> DataFrame:
     """doc_id, n_shingles and component_id (the smallest doc_id that links lead to, its own
-    included) of every row of ``docs``.
+    included) of every row of ``docs``. The linked pairs themselves are not given: two
+    documents that others already connect are not compared.
 
     Words are split at ASCII white space, with A-Z in lower case. Documents without words or
     text have no shingles and no links. Documents that repeat a text, or a doc_id, are linked.
