@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from returnlab.llm import bpe, chat, exact_dedup, jaccard, language, licenses, packing, repeats, toxicity, vectors
+from returnlab.llm import bpe, chat, exact_dedup, jaccard, language, licenses, packing, repeats, search, toxicity, vectors
 from returnlab.operators.joins import broadcast_if_small
 
 #: Part of the documents kept out of training: those whose id has this remainder.
@@ -88,3 +88,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     rest = repeats.remaining_bytes(documents(spark, data_dir))
     return rest.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
                        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search.search(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
