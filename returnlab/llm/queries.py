@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from returnlab.llm import bpe, chat, exact_dedup, jaccard, language, licenses, packing, repeats, search, toxicity, vectors
+from returnlab.llm import bpe, chat, exact_dedup, jaccard, language, licenses, packing, quality, repeats, search, toxicity, vectors
 from returnlab.operators.joins import broadcast_if_small
 
 #: Part of the documents kept out of training: those whose id has this remainder.
@@ -93,3 +93,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten documents that match each benchmark item best."""
     return search.search(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality counts of every document and whether it is kept, by base limits and rules learned from the labelled ones."""
+    judged = quality.text_quality(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet"))
+    return judged.select("doc_id", *quality.COUNTS[:5], "base_failed", "kept", "rule")
