@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from returnlab.llm import bpe, chat, exact_dedup, jaccard, language, licenses, packing, quality, repeats, search, toxicity, vectors
+from returnlab.llm import bpe, chat, exact_dedup, jaccard, language, licenses, packing, quality, repeats, search, structure, toxicity, vectors
 from returnlab.operators.joins import broadcast_if_small
 
 #: Part of the documents kept out of training: those whose id has this remainder.
@@ -99,3 +99,11 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality counts of every document and whether it is kept, by base limits and rules learned from the labelled ones."""
     judged = quality.text_quality(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet"))
     return judged.select("doc_id", *quality.COUNTS[:5], "base_failed", "kept", "rule")
+
+
+def repaired_chats(conversations: DataFrame, ids: DataFrame) -> DataFrame:
+    """Faults, cheapest repair and a digest of the repaired text of every conversation named in ``ids``."""
+    turns = F.transform("turns", lambda t: F.concat(t["role"], F.lit(":"), t["text"]))
+    return structure.repair(conversations, ids).select(
+        "conv_id", "gaps", "blank", "duplicate", "truncated", "illegal", "cost", "audit",
+        F.sha2(F.array_join(turns, "\n"), 256).alias("repaired_sha256"))
