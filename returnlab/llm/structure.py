@@ -174,21 +174,19 @@ def repair(rows: DataFrame, conversations: DataFrame | None = None) -> DataFrame
     n, size = audits.agg(F.count(F.lit(1)), F.sum(F.length("signature") + F.length("audit"))).first()
     small = n <= BROADCAST_ROWS and (size or 0) <= BROADCAST_BYTES
     plans = faults.join(F.broadcast(audits) if small else audits, "signature").drop("signature").withColumnRenamed("conv_id", "id")
-    ordered = _ordered(rows, "text")
     columns = [c for c in plans.columns if c != "id"]
+    if conversations is not None:
+        named = conversations.select("conv_id").distinct()
+        plans = named.join(plans, F.col("conv_id").eqNullSafe(F.col("id")), "full").select(
+            F.coalesce("id", "conv_id").alias("id"), *(F.coalesce(c, F.lit("" if c == "audit" else 0)).alias(c) for c in columns))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("role", pa.string()), ("text", pa.string())]))
         for batch in batches:
-            turns = [_edited(rows, audit) for rows, audit in zip(batch.column("rows").to_pylist(), batch.column("audit").to_pylist())]
-            yield batch.select(["conv_id", *columns]).append_column("turns", pa.array(turns, kind))
+            turns = [_edited(rows or [], audit) for rows, audit in zip(batch.column("rows").to_pylist(), batch.column("audit").to_pylist())]
+            yield batch.select(["id", *columns]).append_column("turns", pa.array(turns, kind))
 
+    # The texts move once, to the rows of their conversation.
     types = dict(plans.dtypes)
     schema = f"conv_id {types['id']}, {', '.join(f'{c} {types[c]}' for c in columns)}, turns array<struct<role: string, text: string>>"
-    repaired = ordered.join(plans, F.col("conv_id").eqNullSafe(F.col("id"))).mapInArrow(run, schema)
-    if conversations is None:
-        return repaired
-    named = conversations.select(F.col("conv_id").alias("id")).distinct()
-    empty = {c: F.lit("" if c == "audit" else 0) for c in columns} | {"turns": F.array().cast(repaired.schema["turns"].dataType)}
-    return named.join(repaired, F.col("conv_id").eqNullSafe(F.col("id")), "full").select(
-        F.coalesce("conv_id", "id").alias("conv_id"), *(F.coalesce(c, v).alias(c) for c, v in empty.items()))
+    return _ordered(rows, "text").join(plans, F.col("conv_id").eqNullSafe(F.col("id")), "right").mapInArrow(run, schema)
