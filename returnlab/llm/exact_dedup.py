@@ -21,6 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from returnlab.llm.arrow_text import give_back_memory
 from returnlab.llm.selection import keep_chosen
 from returnlab.session import new_job_dir
 
@@ -49,14 +50,17 @@ def chunks(text: bytes, bits: int = CHUNK_BITS) -> list[bytes]:
 def recipes(docs: DataFrame, address: Callable[[bytes], int] = xxhash.xxh3_64_intdigest) -> DataFrame:
     """doc_id, the text's digest and, chunk by chunk, addresses and digests. Null texts count as empty."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [one_space(t or b"") for t in batch.column(1).cast(pa.binary()).to_pylist()]
-            cut = [chunks(t) for t in texts]
-            yield pa.RecordBatch.from_pydict({
-                "doc_id": batch.column(0), "text_sha256": [hashlib.sha256(t).hexdigest() for t in texts],
-                "addresses": pa.array([[address(c) - 2**63 for c in cs] for cs in cut], pa.list_(pa.int64())),
-                "digests": pa.array([[hashlib.sha256(c).digest() for c in cs] for cs in cut], pa.list_(pa.binary())),
-            })
+        for whole in batches:
+            for at in range(0, whole.num_rows, 500):
+                batch = whole.slice(at, 500)
+                texts = [one_space(t or b"") for t in batch.column(1).cast(pa.binary()).to_pylist()]
+                cut = [chunks(t) for t in texts]
+                yield pa.RecordBatch.from_pydict({
+                    "doc_id": batch.column(0), "text_sha256": [hashlib.sha256(t).hexdigest() for t in texts],
+                    "addresses": pa.array([[address(c) - 2**63 for c in cs] for cs in cut], pa.list_(pa.int64())),
+                    "digests": pa.array([[hashlib.sha256(c).digest() for c in cs] for cs in cut], pa.list_(pa.binary())),
+                })
+        give_back_memory()
 
     return docs.select("doc_id", "text").mapInArrow(
         run, "doc_id long, text_sha256 string, addresses array<long>, digests array<binary>")

@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from returnlab.llm.arrow_text import give_back_memory
+
 PROFILE_SIZE = 400
 UNKNOWN = "und"
 
@@ -83,6 +85,8 @@ def learn_profiles(labelled: DataFrame, size: int = PROFILE_SIZE) -> dict[str, l
             settle(lang)
         for lang, (codes, n) in known.items():
             yield pa.RecordBatch.from_pydict({"lang": [lang] * len(codes), "ngram": codes.astype(np.int64), "n": n})
+        known.clear()
+        give_back_memory()
 
     by_count = Window.partitionBy("lang").orderBy(F.desc("n"), "ngram")
     top = (labelled.where("text is not null and lang is not null").select("text", "lang")
@@ -132,6 +136,7 @@ def identify(docs: DataFrame, profiles: dict[str, list[int]], size: int = PROFIL
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())],
                 ["doc_id", "lang_pred", "score"])
+        give_back_memory()
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, lang_pred string, score double")
 
@@ -144,5 +149,6 @@ def drop_unknown(docs: DataFrame, profiles: dict[str, list[int]], size: int = PR
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.filter(pa.array([known.predict(t.as_py())[1] > 0 for t in batch.column(at)], pa.bool_()))
+        give_back_memory()
 
     return docs.mapInArrow(run, docs.schema)

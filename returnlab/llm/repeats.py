@@ -5,8 +5,11 @@ smallest hash of 32 bytes, wherever the string stands. Only such suffixes are in
 about one in 70. Suffixes whose beginning occurs nowhere else are done at once, and so
 are those whose whole surroundings occur twice. The others are range-partitioned by
 their leading bytes with sampled splitters and sorted; within a run of equal beginnings
-all strings of 200 bytes are compared. A beginning with very many suffixes is split into
-blocks, and strings that stay single in their block are compared across blocks.
+all strings of 200 bytes are compared: hashes find the candidates, their bytes decide. A
+beginning with very many suffixes is split into blocks, and strings that stay single in
+their block are compared across blocks by 128 bits of hashes.
+
+A row is known by its doc_id and its text, so rows that repeat a doc_id keep their own spans.
 """
 
 from __future__ import annotations
@@ -16,11 +19,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from returnlab.llm.arrow_text import give_back_memory, mix, text_bytes
-from returnlab.operators.joins import broadcast_if_small
+from returnlab.llm.selection import join_counted
+from returnlab.operators.joins import BROADCAST_ROWS, broadcast_if_small
 from returnlab.session import new_job_dir
 
 #: Length of the strings that may occur only once, and of the beginnings that suffixes are found by.
@@ -28,11 +32,14 @@ REPEAT_BYTES = 200
 LEAD_BYTES = 32
 
 #: Suffixes with one beginning that are compared at once, and how many are gathered when beginnings are rare.
-BLOCK_ROWS = 8000
+BLOCK_ROWS = 2000
 RUN_ROWS = 2000
 
+#: Type of the column that tells rows apart.
+_ROW = "struct<doc_id: long, text: long>"
+
 _STEP = 0x9E3779B97F4A7C15
-_VALUES = np.random.default_rng(11).integers(1, 2**63, 256, dtype=np.uint64)
+_VALUES, _OTHER_VALUES = np.random.default_rng(11).integers(1, 2**63, (2, 256), dtype=np.uint64)
 
 #: Bytes hashed at once. A worker keeps its memory for later jobs, so this stays small.
 _PART = 1 << 18
@@ -49,10 +56,10 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
 class Hashes:
     """64-bit hashes of any stretches of some bytes."""
 
-    def __init__(self, data: np.ndarray):
+    def __init__(self, data: np.ndarray, values: np.ndarray = _VALUES):
         ups, self.downs = _powers(1 << max(12, len(data).bit_length()))
         self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_VALUES[data] * ups[:len(data)], out=self.sums[1:])
+        np.cumsum(values[data] * ups[:len(data)], out=self.sums[1:])
 
     def of(self, start: np.ndarray | slice, end: np.ndarray | slice) -> np.ndarray:
         return mix((self.sums[end] - self.sums[start]) * self.downs[start])
@@ -100,23 +107,36 @@ def _index(docs: DataFrame, size: int, lead: int) -> DataFrame:
         for batch in batches:
             for row, start, at, end, begin, around in _suffixes(*text_bytes(batch.column(1)), size, lead):
                 yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row)), *map(pa.array, (start, at, end, begin.view(np.int64), around.view(np.int64)))],
-                                                 ["doc_id", "start", "at", "end", "lead", "around"])
+                                                 ["row", "start", "at", "end", "lead", "around"])
         give_back_memory()
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, start long, at long, end long, lead long, around long")
+    return docs.select("row", "text").mapInArrow(run, f"row {_ROW}, start long, at long, end long, lead long, around long")
 
 
 def _surroundings(docs: DataFrame) -> DataFrame:
     """For each place of ``docs.places``: the suffix, and what stands before it, of the strings looked up there."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_id, text, places in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
+            for k, (text, places) in enumerate(zip(batch.column(1), batch.column(2).to_pylist())):
                 text = text.as_buffer().to_pybytes()
                 yield pa.RecordBatch.from_pydict({
-                    "doc_id": [doc_id] * len(places), "start": [p["start"] for p in places], "single": [p["single"] for p in places], "block": [p["block"] for p in places],
+                    "row": batch.column(0).take(pa.array([k] * len(places), pa.int32())), "start": [p["start"] for p in places], "single": [p["single"] for p in places], "block": [p["block"] for p in places],
                     "before": [text[p["start"]:p["at"]] for p in places], "suffix": [text[p["at"]:p["end"]] for p in places]})
 
-    return docs.select("doc_id", "text", "places").mapInArrow(run, "doc_id long, start long, single boolean, block long, before binary, suffix binary")
+    return docs.select("row", "text", "places").mapInArrow(run, f"row {_ROW}, start long, single boolean, block long, before binary, suffix binary")
+
+
+def _equal(data: np.ndarray, x: np.ndarray, y: np.ndarray, size: int) -> np.ndarray:
+    """Whether the strings of ``size`` bytes at x and y are equal, for ascending x. Where both follow the pair
+    before, one more byte tells; only if a byte differs somewhere is every pair compared in full."""
+    def whole(k: np.ndarray) -> np.ndarray:
+        parts = [(data[x[p, None] + np.arange(size)] == data[y[p, None] + np.arange(size)]).all(1) for p in np.split(k, range(4096, len(k), 4096))]
+        return np.concatenate(parts)
+
+    same = data[x + size - 1] == data[y + size - 1]
+    first = np.flatnonzero(np.r_[True, (np.diff(x) != 1) | (np.diff(y) != 1)])
+    same[first] = whole(first)
+    return same if same.all() else whole(np.arange(len(x)))
 
 
 def _compare(rows: pa.Table, size: int) -> Iterator[pa.RecordBatch]:
@@ -131,7 +151,11 @@ def _compare(rows: pa.Table, size: int) -> Iterator[pa.RecordBatch]:
         return
     row, h = row[at], Hashes(data).every(size)[at]
     order = np.argsort(h, kind="stable")
-    same = h[order][1:] == h[order][:-1]
+    same = np.diff(h[order]) == 0
+    pairs = np.flatnonzero(same)
+    if len(pairs):
+        pairs = pairs[np.argsort(order[pairs])]
+        same[pairs] = _equal(data, at[order[pairs]], at[order[pairs + 1]], size)
     again = np.zeros(len(at), bool)
     again[order[1:]] |= same
     again[order[:-1]] |= same
@@ -139,20 +163,21 @@ def _compare(rows: pa.Table, size: int) -> Iterator[pa.RecordBatch]:
     first[order[1:]] = ~same
     single = rows["single"].combine_chunks().to_numpy(zero_copy_only=False)[row]
     place = rows["start"].to_numpy()[row] + at - offsets[row]
-    ids = rows["doc_id"].combine_chunks()
+    ids = rows["row"].combine_chunks()
 
-    def batch(k: np.ndarray, ends: np.ndarray, string: np.ndarray | None) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([ids.take(pa.array(row[k])), pa.array(place[k]), pa.array(ends), pa.array(single[k]),
-                                           pa.array(string) if string is not None else pa.nulls(len(k), pa.int64())], ["doc_id", "start", "end", "single", "string"])
+    def batch(k: np.ndarray, ends: np.ndarray, *string: np.ndarray) -> pa.RecordBatch:
+        hashes = [pa.array(s.view(np.int64)) for s in string] or [pa.nulls(len(k), pa.int64())] * 2
+        return pa.RecordBatch.from_arrays([ids.take(pa.array(row[k])), pa.array(place[k]), pa.array(ends), pa.array(single[k]), *hashes],
+                                          ["row", "start", "end", "single", "string", "other"])
 
     k = np.flatnonzero(again & single)
     if len(k):
         new = np.r_[True, (np.diff(k) != 1) | (np.diff(row[k]) != 0)]
         last = np.r_[np.flatnonzero(new)[1:] - 1, len(k) - 1]
-        yield batch(k[new], place[k[last]] + size, None)
+        yield batch(k[new], place[k[last]] + size)
     k = np.flatnonzero(first & (rows["block"].to_numpy()[row] >= 0))
     if len(k):
-        yield batch(k, place[k] + size, h[k].view(np.int64))
+        yield batch(k, place[k] + size, h[k], Hashes(data, _OTHER_VALUES).every(size)[at[k]])
 
 
 def _sorted_runs(batches: Iterator[pa.RecordBatch], lead: int) -> Iterator[pa.Table]:
@@ -178,7 +203,7 @@ def _sorted_runs(batches: Iterator[pa.RecordBatch], lead: int) -> Iterator[pa.Ta
 
 
 def _merge(spans: DataFrame) -> DataFrame:
-    """doc_id and its spans in order, overlapping and touching ones as one."""
+    """row and its spans in order, overlapping and touching ones as one."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             merged = []
@@ -190,39 +215,50 @@ def _merge(spans: DataFrame) -> DataFrame:
                     else:
                         own.append(dict(s))
                 merged.append(own)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(merged, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))], ["doc_id", "spans"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(merged, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))], ["row", "spans"])
+
+    return (spans.groupBy("row").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
+            .mapInArrow(run, f"row {_ROW}, spans array<struct<start: long, end: long>>"))
+
+
+def _with_rows(docs: DataFrame) -> DataFrame:
+    """row and text of every row of ``docs``."""
+    return docs.select(_row(docs).alias("row"), docs["text"])
+
 
-    return (spans.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
-            .mapInArrow(run, "doc_id long, spans array<struct<start: long, end: long>>"))
+def _row(docs: DataFrame) -> Column:
+    return F.struct(docs["doc_id"].cast("long").alias("doc_id"), F.xxhash64(docs["text"]).alias("text"))
 
 
 def repeated_spans(docs: DataFrame, size: int = REPEAT_BYTES, lead: int = LEAD_BYTES, block: int = BLOCK_ROWS) -> DataFrame:
-    """doc_id and spans (start, end; in bytes of the UTF-8 text, in order) of all bytes that lie in a string
-    of ``size`` bytes which begins at two places or more, in one document or in several.
+    """row (doc_id and a hash of the text) and spans (start, end; in bytes of the UTF-8 text, in order) of all bytes that
+    lie in a string of ``size`` bytes which begins at two places or more, in one document or in several.
 
     Documents without such bytes, null texts and texts shorter than ``size`` are not in the
-    result. Every row counts as a document, so ids should be unique.
+    result. Every row counts as a document: a text that occurs in two rows repeats as a whole,
+    also when both have the same doc_id.
     """
     spark, folder = docs.sparkSession, new_job_dir(docs.sparkSession, "suffixes")
+    docs = _with_rows(docs)
     _index(docs, size, lead).write.parquet(f"{folder}/index")
     index = spark.read.parquet(f"{folder}/index")
-    seen = (index.groupBy("lead").agg(F.count(F.lit(1)).alias("n"), F.min("around").alias("a"), F.max("around").alias("b"))
-            .where("n > 1").select("lead", (F.col("a") != F.col("b")).alias("mixed")))
-    index.join(seen, "lead").write.parquet(f"{folder}/seen")
-    seen = spark.read.parquet(f"{folder}/seen")
+    (index.groupBy("lead").agg(F.count(F.lit(1)).alias("times"), F.min("around").alias("a"), F.max("around").alias("b"))
+     .where("times > 1").select("lead", "times", (F.col("a") != F.col("b")).alias("mixed")).write.parquet(f"{folder}/leads"))
+    join_counted(index, spark.read.parquet(f"{folder}/leads"), ["lead"]).write.parquet(f"{folder}/seen")
+    seen = spark.read.parquet(f"{folder}/seen").drop("times")
     mixed = seen.where("mixed")
-    kinds = mixed.groupBy("lead", "around").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "start", "at", "end")).alias("place"))
+    kinds = mixed.groupBy("lead", "around").agg(F.count(F.lit(1)).alias("times"), F.min(F.struct("row", "start", "at", "end")).alias("place"))
     kinds.write.parquet(f"{folder}/kinds")
     kinds = spark.read.parquet(f"{folder}/kinds")
 
-    whole = seen.where("not mixed").select("doc_id", "start", "end").unionByName(
-        mixed.join(kinds.where("n > 1").select("lead", "around"), ["lead", "around"], "left_semi").select("doc_id", "start", "end"))
+    whole = seen.where("not mixed").select("row", "start", "end").unionByName(
+        join_counted(mixed, kinds.where("times > 1").select("lead", "around", "times"), ["lead", "around"]).select("row", "start", "end"))
 
     crowded = kinds.groupBy("lead").count().where(F.col("count") > block).select("lead", F.ceil(F.col("count") / block).alias("blocks"))
     places = (kinds.join(broadcast_if_small(crowded), "lead", "left")
-              .select("place.doc_id", F.struct("place.start", "place.at", "place.end", (F.col("n") == 1).alias("single"),
-                                               F.coalesce(F.pmod("around", "blocks"), F.lit(-1)).alias("block")).alias("place"))
-              .groupBy("doc_id").agg(F.collect_list("place").alias("places")))
+              .select("place.row", F.struct("place.start", "place.at", "place.end", (F.col("times") == 1).alias("single"),
+                                            F.coalesce(F.pmod("around", "blocks"), F.lit(-1)).alias("block")).alias("place"))
+              .groupBy("row").agg(F.collect_list("place").alias("places")))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _sorted_runs(batches, lead):
@@ -230,19 +266,22 @@ def repeated_spans(docs: DataFrame, size: int = REPEAT_BYTES, lead: int = LEAD_B
         give_back_memory()
 
     begin = F.substring("suffix", 1, lead)
-    (_surroundings(docs.select("doc_id", "text").join(places, "doc_id"))
-     .repartitionByRange(begin, "block").sortWithinPartitions(begin, "block", "suffix")
-     .mapInArrow(compare, "doc_id long, start long, end long, single boolean, string long").write.parquet(f"{folder}/strings"))
+    (_surroundings(docs.join(places, "row")).repartitionByRange(begin, "block").sortWithinPartitions(begin, "block", "suffix")
+     .mapInArrow(compare, f"row {_ROW}, start long, end long, single boolean, string long, other long").write.parquet(f"{folder}/strings"))
     strings = spark.read.parquet(f"{folder}/strings")
-    across = (strings.where("string is not null").groupBy("string").agg(F.collect_list(F.struct("doc_id", "start", "end", "single")).alias("at"))
-              .where(F.size("at") > 1).select(F.inline("at")).where("single").select("doc_id", "start", "end"))
-    found = whole.unionByName(strings.where("string is null").select("doc_id", "start", "end")).unionByName(across)
-    return _merge(found)
+    across = (strings.where("string is not null").groupBy("string", "other").agg(F.collect_list(F.struct("row", "start", "end", "single")).alias("at"))
+              .where(F.size("at") > 1).select(F.inline("at")).where("single").select("row", "start", "end"))
+    found = whole.unionByName(strings.where("string is null").select("row", "start", "end")).unionByName(across)
+    _merge(found).write.parquet(f"{folder}/spans")
+    return spark.read.parquet(f"{folder}/spans")
 
 
 def _cut(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    spans = spans.select(F.col("doc_id").alias("__id"), F.col("spans").alias("__spans"))
-    return docs.join(broadcast_if_small(spans), docs["doc_id"] == spans["__id"], "left").drop("__id")
+    """``docs`` with the spans of each row behind its own columns; broadcast if they are few."""
+    rows, n = spans.agg(F.count(F.lit(1)), F.sum(F.size("spans"))).first()
+    spans = spans.select(F.col("row").alias("__row"), F.col("spans").alias("__spans"))
+    small = rows <= BROADCAST_ROWS and (n or 0) <= 4 * BROADCAST_ROWS
+    return docs.join(F.broadcast(spans) if small else spans, _row(docs) == spans["__row"], "left").drop("__row")
 
 
 def _rest(text: bytes, spans: list[dict] | None) -> bytes:

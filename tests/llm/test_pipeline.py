@@ -35,3 +35,11 @@ def test_empty_documents(spark, small_dir):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, small_dir)
     assert docs.count() == 0
+
+
+def test_equal_rows_keep_one_text(spark, small_dir):
+    text = "the cat sat on the mat with a dog " + " ".join(f"word{i}" for i in range(80))
+    docs = spark.createDataFrame([(1, text, "en", None, None)] * 3 + [(2, text + " more", "en", None, None)], SCHEMA)
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, small_dir)
+    assert [(r["doc_id"], r["text"]) for r in docs.collect()] == [(1, text)]

@@ -68,3 +68,21 @@ def test_remove_keeps_all_columns(spark):
     rows = repeats.remove_repeats(docs).orderBy("doc_id")
     assert rows.columns == docs.columns and [r["text"] for r in rows.collect()] == ["a", "b", None, "c"]
     assert repeats.remaining_bytes(documents(spark, [])).count() == 0
+
+
+def test_rows_that_repeat_an_id_keep_their_own_spans(spark):
+    docs = spark.createDataFrame([(1, "a" * 50 + "shared" * 10), (1, "shared" * 10), (None, "b" + "shared" * 10), (2, "own " * 12)], "doc_id long, text string")
+    rest = repeats.remaining_bytes(docs, size=40, lead=8)
+    assert sorted(bytes(r["kept"]) for r in rest.collect()) == sorted(x[2] for x in by_hand([r["text"] for r in docs.collect()], 40))
+
+
+def test_equal_hashes_of_different_bytes_remove_nothing(spark, made_up, monkeypatch):
+    every = repeats.Hashes.every
+    monkeypatch.setattr(repeats.Hashes, "every", lambda self, length: every(self, length) & 7)
+    import pyarrow as pa
+    rows = pa.table({"row": [{"doc_id": i, "text": 0} for i in range(40)], "start": [0] * 40, "single": [True] * 40, "block": [-1] * 40,
+                     "before": [b""] * 40, "suffix": [(t or "").encode() for t in made_up[-40:]]})
+    for batch in repeats._compare(rows, 60):
+        for r in batch.to_pylist():
+            found = rows["suffix"][r["row"]["doc_id"]].as_py()[r["start"]:r["end"]]
+            assert sum(s.as_py().count(found[:60]) for s in rows["suffix"]) > 1
