@@ -23,6 +23,7 @@ from ..operators import learners as L
 from ..operators.design import Design, learn_design
 from ..operators.features import with_salutation_and_color_indicators
 from ..operators.logistic import cross_products, fit_logistic, log_loss_deviance
+from ..operators.margin import Trial, fit_margins
 from ..operators.model_table import CATEGORICAL, FINAL, FOREST8, FULL, NUMERIC17, SCREEN, SVM9, TRIAL
 from ..operators.return_model import ReturnModel, fit_return_model as fit_model
 from ..operators.rules import learn_rules, rule_table
@@ -510,36 +511,20 @@ def fit_kernel_svm(spark: SparkSession, data_dir: str) -> DataFrame:
         "order_item_id", "predicted", F.col("probability_return").alias("probability"))
 
 
-def tune_svm(spark: SparkSession, data_dir: str, folds: int = 10, seed: int = 42, workers: int = 8) -> DataFrame:
-    """Cross-validated error over gamma x cost; folds keep orders whole. The fits of one gamma run as concurrent jobs."""
-    from pyspark.ml.classification import LinearSVC
-    from pyspark.ml.functions import array_to_vector
+def tune_svm(spark: SparkSession, data_dir: str, folds: int = 10, seed: int = 42) -> DataFrame:
+    """Cross-validated error over gamma x cost; folds keep orders whole. All fits share every pass over the lines."""
     rows, d = _svm_rows(spark, data_dir)
     train = rows.filter(F.col("split") == "train")
     means, sds = L.standardize_stats(train, "x", d)
-    base = train.withColumn("fold", L.order_folds(train, folds, seed))
-    n = base.count()
-    results = []
-    for gamma in (1e-6, 1e-5, 1e-4, 1e-3):
-        proj = L.fourier_map(d, 200, gamma, 3)
-        z = base.select("label", "fold", array_to_vector(proj(L.standardized("x", means, sds))).alias("features"))
-        z = z.cache()
-        z.count()
-
-        def errors(trial: tuple[float, int], z=z) -> int:
-            cost, k = trial
-            svm = LinearSVC(regParam=1.0 / (cost * max(n, 1)), maxIter=L.SVM_ITERATIONS, standardization=False)
-            return svm.fit(z.filter(F.col("fold") != k)).transform(z.filter(F.col("fold") == k)).filter(
-                F.col("prediction") != F.col("label")).count()
-
-        costs = (10.0, 100.0)
-        with ThreadPoolExecutor(max_workers=workers) as pool:
-            wrong = list(pool.map(errors, [(cost, k) for cost in costs for k in range(folds)]))
-        results += [(gamma, cost, sum(wrong[i * folds:(i + 1) * folds]) / n if n else None) for i, cost in enumerate(costs)]
-        z.unpersist()
-    best = min(range(len(results)), key=lambda i: (results[i][2], results[i][1], results[i][0]))
-    out = [(g, c, e, int(i == best)) for i, (g, c, e) in enumerate(results)]
-    return spark.createDataFrame(out, "gamma double, cost double, error double, best int")
+    data = train.select(L.standardized("x", means, sds).alias("x"), "label", L.order_folds(train, folds, seed).alias("fold")).cache()
+    grid = [(gamma, cost) for gamma in (1e-6, 1e-5, 1e-4, 1e-3) for cost in (10.0, 100.0)]
+    _, wrong = fit_margins(data, [Trial(gamma, cost, k) for gamma, cost in grid for k in range(folds)], d)
+    n = data.count()
+    data.unpersist()
+    errors = [int(w.sum()) / n if n else None for w in wrong.reshape(len(grid), folds)]
+    best = min(range(len(grid)), key=lambda i: (errors[i] or 0, grid[i][1], grid[i][0]))
+    return spark.createDataFrame([(*grid[i], e, int(i == best)) for i, e in enumerate(errors)],
+                                 "gamma double, cost double, error double, best int")
 
 
 def _nn(spark, data_dir):
