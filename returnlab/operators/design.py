@@ -1,4 +1,5 @@
-"""Design matrices: numeric predictors as they are, categories as 0/1 dummies.
+"""Design matrices: numeric predictors as they are, categories as 0/1 dummies, or as level
+numbers for trees, which split a category by sets of levels.
 
 The dummy levels are the distinct values present in the fitting lines,
 sorted, with the first one as the baseline; a value unseen at fit time gets
@@ -74,10 +75,42 @@ class Design:
         return Design(list(d["predictors"]), {k: list(v) for k, v in d["levels"].items()})
 
 
-def learn_design(lines: DataFrame, predictors: list[str], categorical: set[str] = CATEGORICAL) -> Design:
-    """Collect the sorted distinct values of each categorical predictor (a handful each)."""
-    cats = [p for p in predictors if p in categorical]
-    levels: dict[str, list[str]] = {}
+@dataclass
+class NominalDesign(Design):
+    """One entry per predictor. A category enters as the number of its level; missing and unknown
+    values share a level of their own. The vector column says which entries are categories."""
+
+    @property
+    def terms(self) -> list[str]:
+        return list(self.predictors)
+
+    def entries(self, fill: dict[str, float] | None = None) -> list[Column]:
+        fill, cols = fill or {}, []
+        for p in self.predictors:
+            if p in self.levels:
+                at = F.array_position(F.array(*map(F.lit, self.levels[p])).cast("array<string>"), F.col(p).cast("string"))
+                cols.append(F.when(at > 0, at - 1).otherwise(len(self.levels[p])).cast("double"))
+            else:
+                cols.append(F.coalesce(F.col(p).cast("double"), F.lit(float(fill[p]))) if p in fill else F.col(p).cast("double"))
+        return cols
+
+    def vector(self, fill: dict[str, float] | None = None) -> Column:
+        kinds: dict[str, list[dict]] = {"numeric": [], "nominal": []}
+        for i, p in enumerate(self.predictors):
+            if p in self.levels:
+                # Numbered names, as a level may be called anything, "other" too.
+                kinds["nominal"].append({"idx": i, "name": p, "vals": [str(k) for k in range(len(self.levels[p]) + 1)]})
+            else:
+                kinds["numeric"].append({"idx": i, "name": p})
+        attributes = {"ml_attr": {"attrs": {k: v for k, v in kinds.items() if v}, "num_attrs": len(self.predictors)}}
+        return array_to_vector(self.array(fill)).alias("features", metadata=attributes)
+
+
+def learn_design(lines: DataFrame, predictors: list[str], categorical: set[str] = CATEGORICAL,
+                 known: dict[str, list[str]] | None = None) -> Design:
+    """The levels of each categorical predictor: those in ``known``, else its sorted distinct values in ``lines``."""
+    levels = {p: list(v) for p, v in (known or {}).items() if p in predictors}
+    cats = [p for p in predictors if p in categorical and p not in levels]
     if cats:
         long = lines.select(F.explode(F.array(*[
             F.struct(F.lit(c).alias("k"), F.col(c).cast("string").alias("v")) for c in cats])).alias("x"))

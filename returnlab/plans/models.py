@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from ..functions.correlation import pearson_r
 from ..operators import evaluate as E
 from ..operators import learners as L
-from ..operators.design import Design, learn_design
-from ..operators.features import with_salutation_and_color_indicators
+from ..operators.design import Design, NominalDesign, learn_design
+from ..operators.features import color_levels, with_salutation_and_color_indicators
 from ..operators.logistic import cross_products, fit_logistic, log_loss_deviance
 from ..operators.margin import Trial, fit_margins
 from ..operators.model_table import CATEGORICAL, FINAL, FOREST8, FULL, NUMERIC17, SCREEN, SVM9, TRIAL
@@ -206,6 +206,11 @@ def standardized_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- the return model
 
+def _families(spark: SparkSession, data_dir: str) -> dict[str, list[str]]:
+    """The colour levels of models whose width must not grow with misspelt and new colours."""
+    return {"color": color_levels(color_lookup(spark, data_dir))}
+
+
 def _return_model(spark: SparkSession, data_dir: str) -> tuple[ReturnModel, DataFrame, DataFrame]:
     def build():
         lines = delivered_history(spark, data_dir)
@@ -213,7 +218,7 @@ def _return_model(spark: SparkSession, data_dir: str) -> tuple[ReturnModel, Data
         with_split = lines.join(split, "order_item_id")
         train = with_split.filter(F.col("split") == "train").drop("split")
         test = with_split.filter(F.col("split") == "test").drop("split")
-        return fit_model(train), train, test
+        return fit_model(train, levels=_families(spark, data_dir)), train, test
     return _memo(spark, data_dir, "return_model", build)
 
 
@@ -233,7 +238,7 @@ def fit_return_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def _full_model_path(spark: SparkSession, data_dir: str) -> str:
     """Fit the return model on every delivered history line and save it; returns the folder."""
     def build():
-        model = fit_model(delivered_history(spark, data_dir))
+        model = fit_model(delivered_history(spark, data_dir), levels=_families(spark, data_dir))
         path = new_job_dir(spark, "return_model")
         model.save(path)
         return path
@@ -337,7 +342,8 @@ def _fit_set(spark: SparkSession, data_dir: str, predictors: list[str], name: st
     def build():
         f = _split(spark, data_dir)
         train = f.filter(F.col("split") == "train")
-        design = learn_design(train, predictors, CATEGORIES)
+        found = learn_design(train, predictors, CATEGORIES, _families(spark, data_dir))
+        design = NominalDesign(found.predictors, found.levels)
         fill = L.numeric_fill(train, design)
         keep = ["order_item_id", "split", "customer_id", "order_date"]
         tr = L.labelled(train, design, fill, LABEL, keep).cache()
@@ -359,7 +365,7 @@ def fit_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     for name, preds in (("final", FINAL), ("trial", TRIAL)):
         model, design = _tree(spark, data_dir, name, preds)
         model.write().overwrite().save(f"{out}/{name}/model")
-        spark.createDataFrame([(L.readable_tree(model, design.terms),)], "rules string").coalesce(1) \
+        spark.createDataFrame([(L.readable_tree(model, design),)], "rules string").coalesce(1) \
             .write.mode("overwrite").text(f"{out}/{name}/rules")
         te = _fit_set(spark, data_dir, preds, name)[3]
         p = model.transform(te).select(F.lit(name).alias("predictor_set"), "order_item_id",
@@ -371,11 +377,9 @@ def fit_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_validate_tree(spark: SparkSession, data_dir: str, folds: int = 10, seed: int = 42) -> DataFrame:
     design, fill, tr, te = _fit_set(spark, data_dir, FINAL, "final")
     alln = tr.unionByName(te).withColumn("fold", L.order_folds(tr, folds, seed)).cache()
-    held = []
-    for k in range(folds):
-        model = L.fit_tree(alln.filter(F.col("fold") != k))
-        held.append(model.transform(alln.filter(F.col("fold") == k)).select(
-            "label", L.prob_of_return().alias("p_return")))
+    trees = L.side_by_side([lambda k=k: L.fit_tree(alln.filter(F.col("fold") != k)) for k in range(folds)])
+    held = [model.transform(alln.filter(F.col("fold") == k)).select("label", L.prob_of_return().alias("p_return"))
+            for k, model in enumerate(trees)]
     pooled = reduce(DataFrame.unionByName, held).cache()
     rows = []
     for cls, is_ret in (("Keep", False), ("Return", True)):
@@ -448,7 +452,7 @@ def permutation_importance(spark: SparkSession, data_dir: str, seed: int = 21) -
     base = mse(f)
     rows = []
     for i, p in enumerate(FINAL):
-        rows.append((p, mse(L.permute_within_buckets(f, p, seed + 7 * i)) - base))
+        rows.append((p, mse(L.shuffled(f, p, seed + 7 * i)) - base))
     f.unpersist()
     imps = [r[1] for r in rows]
     order = sorted(range(len(rows)), key=lambda i: -imps[i])
