@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.correlation import pearson_r
+from ..operators import backtest as B
 from ..operators import evaluate as E
 from ..operators import learners as L
 from ..operators.design import Design, NominalDesign, learn_design
@@ -132,6 +133,22 @@ def univariate_screen(spark: SparkSession, data_dir: str) -> DataFrame:
         "feature", "split", "n", "auc")
 
 
+def customer_age_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Should customer age replace the high-risk-size flag in the final logistic model? Both fits use the same lines."""
+    sets = {"final": FINAL, "final_age": ["customer_age" if p == "size_high_risk" else p for p in FINAL]}
+    lines = _split(spark, data_dir).filter(Design([*FINAL, "customer_age"]).complete())
+    design = {name: learn_design(lines, predictors, CATEGORICAL) for name, predictors in sets.items()}
+    rows = lines.select("split", F.col(LABEL).cast("double").alias("label"), *(d.array().alias(name) for name, d in design.items())).cache()
+    train, out = rows.filter(F.col("split") == "train"), []
+    for name, d in design.items():
+        fit = fit_logistic(train, d.terms, arr=name)
+        found = {r["split"]: r for r in E.auc(fit.predict(rows, name), "p", "label", ["split"]).collect()}
+        n, auc = ({s: found[s][c] if s in found else None for s in ("train", "test")} for c in ("n", "auc"))
+        out.append((name, n["train"] or 0, n["test"] or 0, fit.k, fit.aic, auc["train"], auc["test"]))
+    rows.unpersist()
+    return spark.createDataFrame(out, "predictor_set string, n_train long, n_test long, n_terms int, aic double, train_auc double, test_auc double")
+
+
 def backward_elimination(spark: SparkSession, data_dir: str, workers: int = 8) -> DataFrame:
     """Drop, step by step, the term whose removal lowers AIC most; stop when none does.
 
@@ -260,6 +277,28 @@ def score_order_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return written.select(F.col("order_item_id").cast("long"), F.col("probability").cast("double"))
 
 
+def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Would the return model have held up? Each month is scored by a model learned from the months before it."""
+    lines = delivered_history(spark, data_dir)
+    path = new_job_dir(spark, "rolling_backtest")
+    lines.write.parquet(f"{path}/lines")
+    lines = spark.read.parquet(f"{path}/lines")
+    per_month = {r["month"]: r["n"] for r in lines.groupBy(F.trunc("order_date", "month").alias("month")).agg(F.count("*").alias("n")).collect()}
+    months = sorted(per_month)
+    schema = "month date, n_train long, n_test long, return_rate double, mean_probability double, auc double, rmse double"
+    if len(months) < 2:
+        return spark.createDataFrame([], schema)
+    design = learn_design(lines, FINAL, CATEGORICAL, _families(spark, data_dir))
+    B.monthly_rows(lines, months, design).write.partitionBy("fit").parquet(f"{path}/rows")
+    rows = spark.read.parquet(f"{path}/rows")
+    scored = B.score_months(rows, B.fit_months(rows, months[1:], len(design.terms))).cache()
+    measures = scored.groupBy("month").agg(F.avg("label").alias("return_rate"), F.avg("probability").alias("mean_probability"),
+                                           F.sqrt(F.avg(F.pow(F.col("probability") - F.col("label"), 2))).alias("rmse"))
+    trained = spark.createDataFrame([(m, sum(per_month[e] for e in months if e < m)) for m in months[1:]], "month date, n_train long")
+    return (E.auc(scored, "probability", "label", ["month"]).withColumnRenamed("n", "n_test")
+            .join(measures, "month").join(F.broadcast(trained), "month").select(*(c.split()[0] for c in schema.split(", "))))
+
+
 # ---------------------------------------------------------------- outcomes of scored lines
 
 def merge_outcome_reports(current: DataFrame | None, reports: DataFrame, batch_ids: DataFrame
@@ -335,6 +374,24 @@ def evaluate_batch_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
                                        "rmse", "accuracy")
 
 
+def calibration_table(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
+    """Do probabilities mean what they say? Predicted against observed return shares, bin by bin, for the
+    return model's training and test lines and for delivered batch lines whose outcome is known."""
+    model, train, test = _return_model(spark, data_dir)
+    parts = [model.score(lines).join(lines.select("order_item_id", LABEL), "order_item_id").withColumn("split", F.lit(name))
+             for name, lines in (("train", train), ("test", test))]
+    delivered_ids = typed_batch(spark, data_dir).where("delivery_date is not null").select("order_item_id")
+    parts.append(score_order_batch(spark, data_dir).join(delivered_ids, "order_item_id")
+                 .join(merge_batch_outcomes(spark, data_dir).select("order_item_id", LABEL), "order_item_id").withColumn("split", F.lit("batch")))
+    # A bin's lower limit belongs to it: p * bins may be rounded up to it, so p is compared with the limit itself.
+    at = F.least(F.floor(F.col("probability") * bins), F.lit(bins - 1))
+    at = F.when(F.col("probability") < at / bins, at - 1).when((at + 1 < bins) & (F.col("probability") >= (at + 1) / bins), at + 1).otherwise(at)
+    found = reduce(DataFrame.unionByName, (p.select("split", "probability", LABEL) for p in parts)).groupBy("split", (at + 1).cast("int").alias("bin")).agg(
+        F.count("*").alias("n_lines"), F.sum(LABEL).alias("n_returned"), F.avg("probability").alias("mean_probability"), F.avg(LABEL).alias("return_share"))
+    every = spark.createDataFrame([(s, b) for s in ("train", "test", "batch") for b in range(1, bins + 1)], "split string, bin int")
+    return every.join(found, ["split", "bin"], "left").fillna(0, ["n_lines", "n_returned"])
+
+
 # ---------------------------------------------------------------- trees, forests, bagging
 
 def _fit_set(spark: SparkSession, data_dir: str, predictors: list[str], name: str):
