@@ -6,12 +6,25 @@ tables as ``<name>.parquet``, and returns a lazy DataFrame.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.clean import clean_lines, delivered
 from ..operators.model_table import feature_lines, with_split
 from ..session import apply_runtime_conf, new_job_dir
 from ..sources.ingest import color_lookup, typed_batch, typed_history
+from ..sources.tables import table_version
+
+_SHARED: dict = {}
+
+
+def shared(spark: SparkSession, data_dir: str, name: str, build: Callable):
+    """What ``build`` returns, made once per session for as long as the folder's tables stay as they are."""
+    key = (spark.sparkContext.applicationId, data_dir, table_version(spark, data_dir), name)
+    if key not in _SHARED:
+        _SHARED[key] = build()
+    return _SHARED[key]
 
 
 def history_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,12 +44,16 @@ def batch_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feature table, written once for the calling job: every later step, and every
-    pass of a fit or test, reads the saved rows instead of deriving them again."""
-    path = new_job_dir(spark, "feature_table")
-    history_lines(spark, data_dir).write.parquet(f"{path}/lines")
-    feature_lines(spark.read.parquet(f"{path}/lines")).write.parquet(f"{path}/features")
-    return spark.read.parquet(f"{path}/features")
+    """The feature table. It is written by the first job that needs it; all later ones of the
+    session, and every pass of a fit or test, read the saved rows."""
+    def build() -> str:
+        path = new_job_dir(spark, "feature_table")
+        history_lines(spark, data_dir).write.parquet(f"{path}/lines")
+        feature_lines(spark.read.parquet(f"{path}/lines")).write.parquet(f"{path}/features")
+        return f"{path}/features"
+
+    apply_runtime_conf(spark)
+    return spark.read.parquet(shared(spark, data_dir, "feature_table", build))
 
 
 def split_features(spark: SparkSession, data_dir: str) -> DataFrame:

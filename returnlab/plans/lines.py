@@ -234,6 +234,8 @@ def build_feature_table(spark: SparkSession, data_dir: str, seed: int = 42) -> D
     modes = customer_size_modes(with_size_features(d))
     feats = feats.join(modes, "customer_id", "left")
     defaults = scalars(cold_start_defaults(d, prof))
+    # A mean delivery time has decimals, which a column of whole days would cut off.
+    feats = feats.withColumn("time_to_deliver", F.col("time_to_deliver").cast("double"))
     feats = feats.fillna({k: v for k, v in defaults.items() if v is not None})
     path = new_job_dir(spark, "build_feature_table")
     feats.write.mode("overwrite").parquet(path)

@@ -8,6 +8,7 @@ folder, so a comparison job reuses the fits of the jobs it compares.
 
 from __future__ import annotations
 
+import hashlib
 import math
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
@@ -26,13 +27,14 @@ from ..operators.features import color_levels, with_salutation_and_color_indicat
 from ..operators.logistic import cross_products, fit_logistic, log_loss_deviance
 from ..operators.margin import Trial, fit_margins
 from ..operators.model_table import CATEGORICAL, FINAL, FOREST8, FULL, NUMERIC17, SCREEN, SVM9, TRIAL
+from ..operators.outcomes import OutcomeTable, latest_outcomes
 from ..operators.return_model import ReturnModel, fit_return_model as fit_model
 from ..operators.rules import learn_rules, rule_table
-from ..session import new_job_dir
+from ..session import lasting_dir, new_job_dir
 from ..sources.ingest import color_lookup, typed_batch
-from ..sources.sinks import write_predictions
-from ..sources.tables import read_table, table_version
-from .common import batch_lines, delivered_history, split_features
+from ..sources.sinks import write_predictions, write_report
+from ..sources.tables import OUTCOME_SCHEMA, exists, table_files
+from .common import batch_lines, delivered_history, shared, split_features
 
 LABEL = "return_shipment"
 WIDE = ["color", "salutation", "state", "price", "time_to_deliver", "account_age", "customer_age",
@@ -42,19 +44,8 @@ WIDE = ["color", "salutation", "state", "price", "time_to_deliver", "account_age
         "item_risk_flag", "num_manuf_orders", "num_manuf_returns", "manuf_risk_flag"]
 CATEGORIES = CATEGORICAL | {"size_class"}
 
-_FITS: dict = {}
-
-
-def _memo(spark: SparkSession, data_dir: str, name: str, build):
-    """Share a fit among the jobs of a session for as long as the folder's tables stay as they are."""
-    key = (spark.sparkContext.applicationId, data_dir, table_version(spark, data_dir), name)
-    if key not in _FITS:
-        _FITS[key] = build()
-    return _FITS[key]
-
-
 def _split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _memo(spark, data_dir, "split_lines", lambda: split_features(spark, data_dir).cache())
+    return shared(spark, data_dir, "split_lines", lambda: split_features(spark, data_dir).cache())
 
 
 # ---------------------------------------------------------------- design matrix and logistic fits
@@ -67,7 +58,7 @@ def _design_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Design]
         rows = kept.select("order_item_id", "split", F.col(LABEL).cast("int").alias("label"),
                            design.array().alias("features"))
         return rows.cache(), design
-    return _memo(spark, data_dir, "design_rows", build)
+    return shared(spark, data_dir, "design_rows", build)
 
 
 def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +71,7 @@ def _logistic(spark: SparkSession, data_dir: str):
     def build():
         rows, design = _design_rows(spark, data_dir)
         return fit_logistic(rows.filter(F.col("split") == "train"), design.terms), design
-    return _memo(spark, data_dir, "logistic", build)
+    return shared(spark, data_dir, "logistic", build)
 
 
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -236,7 +227,7 @@ def _return_model(spark: SparkSession, data_dir: str) -> tuple[ReturnModel, Data
         train = with_split.filter(F.col("split") == "train").drop("split")
         test = with_split.filter(F.col("split") == "test").drop("split")
         return fit_model(train, levels=_families(spark, data_dir)), train, test
-    return _memo(spark, data_dir, "return_model", build)
+    return shared(spark, data_dir, "return_model", build)
 
 
 def fit_return_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -259,7 +250,7 @@ def _full_model_path(spark: SparkSession, data_dir: str) -> str:
         path = new_job_dir(spark, "return_model")
         model.save(path)
         return path
-    return _memo(spark, data_dir, "full_model_path", build)
+    return shared(spark, data_dir, "full_model_path", build)
 
 
 def score_order_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -301,61 +292,33 @@ def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- outcomes of scored lines
 
-def merge_outcome_reports(current: DataFrame | None, reports: DataFrame, batch_ids: DataFrame
-                          ) -> tuple[DataFrame, DataFrame]:
-    """Fold new reports into the per-line outcome state: (state, reports for unknown lines).
-
-    The state keeps every distinct report, so later loads deduplicate against
-    earlier ones and the latest report (ties to a return) wins whatever the
-    order of loading.
-    """
-    r = reports.dropDuplicates(["order_item_id", "return_shipment", "reported_at"])
-    known = r.join(batch_ids, "order_item_id", "left_semi")
-    orphans = r.join(batch_ids, "order_item_id", "left_anti")
-    all_reports = known if current is None else current.unionByName(known).dropDuplicates()
-    return all_reports, orphans
-
-
-def outcome_table(reports: DataFrame) -> DataFrame:
-    win = F.max(F.struct("reported_at", "return_shipment"))
-    return reports.groupBy("order_item_id").agg(win.alias("_w"), F.count("*").alias("n_reports")).select(
-        "order_item_id", F.col("_w.return_shipment").alias("return_shipment"),
-        F.col("_w.reported_at").alias("reported_at"), "n_reports")
-
-
-def merge_batch_outcomes(spark: SparkSession, data_dir: str, loads: int = 2) -> DataFrame:
-    """Upsert outcome reports in ``loads`` successive loads into a table of one outcome per line.
-
-    The table is stored bucketed by line id; each load overwrites only the
-    buckets its reports touch, and reports for unknown lines are kept aside.
-    """
-    reports = read_table(spark, data_dir, "batch_outcomes")
-    ids = typed_batch(spark, data_dir).select("order_item_id")
-    out = new_job_dir(spark, "merge_batch_outcomes")
-    previous_mode = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    buckets = 16
-    load_no = F.pmod(F.xxhash64(F.col("order_item_id"), F.col("reported_at")), F.lit(loads))
-    state_path = f"{out}/reports"
-    n_orphans = 0
-    for i in range(loads):
-        chunk = reports.filter(load_no == i)
-        chunk_b = chunk.withColumn("bucket", F.pmod(F.xxhash64("order_item_id"), F.lit(buckets)))
-        touched = [r["bucket"] for r in chunk_b.select("bucket").distinct().collect()]
-        current = None
-        if i > 0:
-            current = spark.read.parquet(state_path).filter(F.col("bucket").isin(touched)).drop("bucket")
-        merged, orphans = merge_outcome_reports(current, chunk_b.drop("bucket"), ids)
-        n_orphans += orphans.count()
-        merged = merged.withColumn("bucket", F.pmod(F.xxhash64("order_item_id"), F.lit(buckets)))
-        # Materialise before overwriting the partitions it was read from.
-        tmp = f"{out}/load_{i}"
-        merged.write.mode("overwrite").parquet(tmp)
-        spark.read.parquet(tmp).write.mode("overwrite").partitionBy("bucket").parquet(state_path)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous_mode)
-    spark.createDataFrame([(n_orphans,)], "orphan_reports long").write.mode("overwrite").parquet(
-        f"{out}/orphans")
-    return outcome_table(spark.read.parquet(state_path).drop("bucket"))
+def _outcomes(spark: SparkSession, data_dir: str) -> OutcomeTable:
+    """The data folder's outcome table with all of its reports. Files loaded by earlier runs are not
+    read again; if one of them was changed or removed, the table is built anew."""
+    folder = lasting_dir(spark, f"outcomes/{hashlib.sha256(data_dir.encode()).hexdigest()[:16]}")
+    files = table_files(spark, data_dir, "batch_outcomes")
+    build, loaded = 0, set()
+    while exists(spark, f"{folder}/{build}/loaded/1"):
+        seen = {tuple(r) for r in spark.read.parquet(f"{folder}/{build}/loaded/*").collect()}
+        if seen <= set(files):
+            loaded = seen
+            break
+        build += 1
+    table, new = OutcomeTable(spark, f"{folder}/{build}"), [f for f in files if f not in loaded]
+    if new or not table.loads:
+        reports = spark.read.schema(OUTCOME_SCHEMA).parquet(*(f[0] for f in new)) if new else spark.createDataFrame([], OUTCOME_SCHEMA)
+        table.merge(reports, typed_batch(spark, data_dir))
+        # Noted last: a run that ends before this loads the same reports again, which changes nothing.
+        spark.createDataFrame(new, "file string, size long, time long").coalesce(1).write.mode("overwrite").parquet(f"{folder}/{build}/loaded/{table.loads}")
+    return table
+
+
+def merge_batch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge outcome reports that are new since the last run into a lasting table, and return each line's
+    outcome. Reports for unknown lines are kept aside; their number is written as a report."""
+    table = _outcomes(spark, data_dir)
+    write_report({"unknown_lines": table.unknown().agg(F.count("*").alias("n_reports"))}, new_job_dir(spark, "merge_batch_outcomes"))
+    return latest_outcomes(table.reports())
 
 
 def evaluate_batch_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -406,14 +369,14 @@ def _fit_set(spark: SparkSession, data_dir: str, predictors: list[str], name: st
         tr = L.labelled(train, design, fill, LABEL, keep).cache()
         te = L.labelled(f.filter(F.col("split") == "test"), design, fill, LABEL, keep).cache()
         return design, fill, tr, te
-    return _memo(spark, data_dir, f"set_{name}", build)
+    return shared(spark, data_dir, f"set_{name}", build)
 
 
 def _tree(spark, data_dir, name, predictors):
     def build():
         design, _, tr, te = _fit_set(spark, data_dir, predictors, name)
         return L.fit_tree(tr), design
-    return _memo(spark, data_dir, f"tree_{name}", build)
+    return shared(spark, data_dir, f"tree_{name}", build)
 
 
 def fit_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -464,7 +427,7 @@ def _rules(spark, data_dir):
         train = f.filter(F.col("split") == "train")
         design = learn_design(train, FINAL, CATEGORICAL)
         return learn_rules(train, design), train
-    return _memo(spark, data_dir, "rules", build)
+    return shared(spark, data_dir, "rules", build)
 
 
 def fit_rule_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -478,7 +441,7 @@ def _forest(spark, data_dir, name):
     def build():
         _, _, tr, _ = _fit_set(spark, data_dir, preds, name)
         return L.fit_forest(tr, trees=1000, mtry=mtry)
-    return _memo(spark, data_dir, f"forest_{name}", build)
+    return shared(spark, data_dir, f"forest_{name}", build)
 
 
 def fit_regression_forest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -530,7 +493,7 @@ def _bagging(spark, data_dir, name):
     def build():
         _, _, tr, _ = _fit_set(spark, data_dir, preds, f"bag_{name}")
         return L.fit_bagging(tr)
-    return _memo(spark, data_dir, f"bagging_{name}", build)
+    return shared(spark, data_dir, f"bagging_{name}", build)
 
 
 def fit_bagged_trees(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -555,14 +518,14 @@ def _svm_rows(spark, data_dir):
         keep = ["order_item_id", "split", "customer_id", "order_date"]
         rows = f.select(*keep, F.col(LABEL).cast("double").alias("label"), design.array().alias("x")).cache()
         return rows, len(design.terms)
-    return _memo(spark, data_dir, "svm_rows", build)
+    return shared(spark, data_dir, "svm_rows", build)
 
 
 def _svm(spark, data_dir):
     def build():
         rows, d = _svm_rows(spark, data_dir)
         return L.fit_kernel_svm(rows.filter(F.col("split") == "train"), d, gamma=0.001, cost=10.0)
-    return _memo(spark, data_dir, "svm", build)
+    return shared(spark, data_dir, "svm", build)
 
 
 def fit_kernel_svm(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -593,7 +556,7 @@ def _nn(spark, data_dir):
         rows, design = _design_rows(spark, data_dir)
         x = rows.withColumn("x", F.col("features")).withColumn("label", F.col("label").cast("double"))
         return L.fit_neural_net(x.filter(F.col("split") == "train"), len(design.terms))
-    return _memo(spark, data_dir, "neural_net", build)
+    return shared(spark, data_dir, "neural_net", build)
 
 
 def fit_neural_net(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -637,7 +600,7 @@ def _all_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         path = new_job_dir(spark, "model_scores")
         scores.write.mode("overwrite").parquet(path)
         return spark.read.parquet(path)
-    return _memo(spark, data_dir, "all_scores", build)
+    return shared(spark, data_dir, "all_scores", build)
 
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:

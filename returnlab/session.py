@@ -76,6 +76,12 @@ def shared_dir(spark: SparkSession) -> str:
     return d.rstrip("/")
 
 
+def lasting_dir(spark: SparkSession, name: str) -> str:
+    """A folder that later sessions find again, below the folder that ``spark.checkpoint.dir`` is set to.
+    Without that setting it lasts as long as the session's own checkpoint folder."""
+    return f"{(spark.sparkContext.getConf().get('spark.checkpoint.dir', None) or shared_dir(spark)).rstrip('/')}/{name}"
+
+
 def new_job_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job: ``<checkpoint dir>/<name>/<run id>``."""
     return f"{shared_dir(spark)}/{name}/{uuid.uuid4().hex}"

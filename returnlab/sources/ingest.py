@@ -30,7 +30,8 @@ BATCH_COLUMNS = LINE_COLUMNS + ["received_at"]
 
 
 def _typed(raw: DataFrame, fmt: str, extra: list[str]) -> DataFrame:
-    cols = []
+    """Typed columns, and the row as it was read in ``_raw``."""
+    cols = [F.struct(*raw.columns).alias("_raw")]
     for c in LINE_COLUMNS + extra:
         cols.append(parse_date(c, fmt).alias(c) if c in DATE_COLUMNS else F.col(c))
     return raw.select(*cols)
@@ -48,6 +49,12 @@ def _with_rule_history(raw: DataFrame) -> DataFrame:
         "_rule", _history_rule(F.col("order_date"), F.col("return_shipment")))
 
 
+def _parted(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(rows that keep all rules, the others as they were read with the rule they broke)."""
+    return (checked.filter(F.col("_rule").isNull()).drop("_rule", "_raw"),
+            checked.filter(F.col("_rule").isNotNull()).select("_raw.*", "_rule"))
+
+
 def _one_per_id(df: DataFrame, columns: list[str], first_by: list[str] | None = None) -> DataFrame:
     """One row per order_item_id: the least row in ``first_by + columns`` order, nulls first.
 
@@ -78,8 +85,7 @@ def typed_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_frames(raw: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(typed lines, quarantined rows with their rule, per-id copy counts)."""
     checked = _with_rule_history(raw)
-    passing = checked.filter(F.col("_rule").isNull()).drop("_rule")
-    quarantine = checked.filter(F.col("_rule").isNotNull())
+    passing, quarantine = _parted(checked)
     one = _one_per_id(passing, HISTORY_COLUMNS)
     return one.select(*HISTORY_COLUMNS), quarantine, one
 
@@ -88,8 +94,7 @@ def batch_frames(raw: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     typed = _typed(raw, BATCH_DATE_FORMAT, ["received_at"])
     checked = typed.withColumn(
         "_rule", F.when(F.col("order_date").isNull(), F.lit("order_date_unparseable")))
-    passing = checked.filter(F.col("_rule").isNull()).drop("_rule")
-    quarantine = checked.filter(F.col("_rule").isNotNull())
+    passing, quarantine = _parted(checked)
     # The first delivery of a line wins; exact copies at the same instant collapse.
     one = _one_per_id(passing, BATCH_COLUMNS, first_by=["received_at"])
     return one.select(*BATCH_COLUMNS), quarantine, one
@@ -140,17 +145,20 @@ def _write_ingest(spark: SparkSession, typed: DataFrame, quarantine: DataFrame,
     dup = spark.read.parquet(typed_path).groupBy("order_item_id").count().filter("count > 1").limit(1).count()
     if dup:
         raise AssertionError("typed table has a repeated order_item_id")
-    return IngestReport(typed_path, q_path, int(s["n_rows"]) + n_q, n_q, int(s["n_lines"]),
-                        int(s["n_rows"]) - int(s["n_lines"]), int(s["n_conflicts"]))
+    report = IngestReport(typed_path, q_path, int(s["n_rows"]) + n_q, n_q, int(s["n_lines"]),
+                          int(s["n_rows"]) - int(s["n_lines"]), int(s["n_conflicts"]))
+    spark.createDataFrame([report.as_dict()], ", ".join(f"{k} {'string' if isinstance(v, str) else 'long'}" for k, v in report.as_dict().items())
+                          ).coalesce(1).write.mode("overwrite").json(f"{out_dir}/report")
+    return report
 
 
 def ingest_history_to(spark: SparkSession, data_dir: str, out_dir: str) -> IngestReport:
-    """Type and validate the history, writing ``typed/`` and ``quarantine/`` below ``out_dir``."""
+    """Type and validate the history, writing ``typed/``, ``quarantine/`` and ``report/`` below ``out_dir``."""
     typed, quarantine, per_id = history_frames(read_table(spark, data_dir, "order_history"))
     return _write_ingest(spark, typed, quarantine, per_id, out_dir, HISTORY_COLUMNS)
 
 
 def ingest_batch_to(spark: SparkSession, data_dir: str, out_dir: str) -> IngestReport:
-    """Type the batch file, drop re-deliveries and write ``typed/`` and ``quarantine/``."""
+    """Type the batch file, drop re-deliveries and write ``typed/``, ``quarantine/`` and ``report/``."""
     typed, quarantine, per_id = batch_frames(read_table(spark, data_dir, "order_batch"))
     return _write_ingest(spark, typed, quarantine, per_id, out_dir, BATCH_COLUMNS)

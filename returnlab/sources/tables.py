@@ -67,12 +67,30 @@ def read_delimited(spark: SparkSession, path: str, name: str, sep: str = ";") ->
             .csv(path))
 
 
-def table_version(spark: SparkSession, data_dir: str) -> tuple:
-    """Size and time of every file of the shop's tables: changes whenever rows are added or replaced."""
+def _store(spark: SparkSession, path: str):
+    """(the path as its file system knows it, that file system)."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place, place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    place, store = _store(spark, path)
+    return store.exists(place)
+
+
+def table_files(spark: SparkSession, data_dir: str, name: str) -> list[tuple[str, int, int]]:
+    """Path, size and time of every data file of a table, those in subfolders included."""
+    place, store = _store(spark, table_path(data_dir, name))
     files = []
-    for name in SCHEMAS:
-        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
-        store = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        if store.exists(path):
-            files += sorted((f.getPath().toString(), f.getLen(), f.getModificationTime()) for f in store.listStatus(path))
-    return tuple(files)
+    if store.exists(place):
+        found = store.listFiles(place, True)
+        while found.hasNext():
+            f = found.next()
+            if not f.getPath().getName().startswith(("_", ".")):
+                files.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return sorted(files)
+
+
+def table_version(spark: SparkSession, data_dir: str) -> tuple:
+    """All files of the shop's tables: changes whenever rows are added or replaced."""
+    return tuple(f for name in SCHEMAS for f in table_files(spark, data_dir, name))
