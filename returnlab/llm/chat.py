@@ -20,7 +20,8 @@ OPEN, MIDDLE, CLOSE = "### ", ": ", "</turn>"
 ASSISTANT = "assistant"
 
 #: Backslashes before a marker or the end: doubled by escaping, and one more before a marker.
-_ESCAPE = {m: re.compile(rf"(\\*)({'|'.join(map(re.escape, m))}|\Z)") for m in ((OPEN, MIDDLE, CLOSE), (OPEN, CLOSE))}
+#: A match begins where a run of them begins and never gives one back, so long runs are read once.
+_ESCAPE = {m: re.compile(rf"(?<!\\)(\\*+)({'|'.join(map(re.escape, m))}|\Z)") for m in ((OPEN, MIDDLE, CLOSE), (OPEN, CLOSE))}
 _ROLE, _TEXT = _ESCAPE
 
 Turn = tuple[str, str]
@@ -88,6 +89,8 @@ def format_conversations(rows: DataFrame) -> DataFrame:
 
     ``rows`` has conv_id, turn, role and text, a row per turn. Turns are in order of
     ``turn``, rows with the same one by role and text; null roles and texts count as empty.
+    Repeated rows are turns of their own, and rows without a conv_id are one conversation.
+    Other columns are ignored.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -31,6 +31,17 @@ def _letters() -> np.ndarray:
     return np.fromiter((chr(c).isalpha() for c in range(0x110000)), bool, 0x110000)
 
 
+def between_words(text: str) -> Iterator[str]:
+    """The text in parts of about ``PART_CHARS`` characters that end with a word."""
+    at = 0
+    while at < len(text):
+        end = at + PART_CHARS
+        while end < len(text) and text[end - 1].isalpha() and text[end].isalpha():
+            end += 1
+        yield text[at:end]
+        at = end
+
+
 def ngrams(text: str) -> np.ndarray:
     """Codes of all n-grams of 1 to 3 characters of the lower-cased letters, where
     anything between two words counts as one space. No letter, no n-gram."""
@@ -56,7 +67,7 @@ def count(codes: list[np.ndarray], weights: list[np.ndarray] | None = None) -> t
 
 def ranked(text: str, size: int) -> np.ndarray:
     """The document's most frequent n-grams, most frequent first, ties by code."""
-    parts = [count([ngrams(text[a:a + PART_CHARS])]) for a in range(0, len(text), PART_CHARS)]
+    parts = [count([ngrams(part)]) for part in between_words(text)]
     if not parts:
         return np.zeros(0, np.uint64)
     codes, n = parts[0] if len(parts) == 1 else count([p[0] for p in parts], [p[1] for p in parts])
@@ -77,8 +88,8 @@ def learn_profiles(labelled: DataFrame, size: int = PROFILE_SIZE) -> dict[str, l
         for batch in batches:
             for text, lang in zip(batch.column(0), batch.column(1).to_pylist()):
                 text = text.as_py()
-                for a in range(0, len(text), PART_CHARS):
-                    waiting.setdefault(lang, []).append(ngrams(text[a:a + PART_CHARS]))
+                for part in between_words(text):
+                    waiting.setdefault(lang, []).append(ngrams(part))
                     if sum(map(len, waiting[lang][-64:])) > PART_CHARS or len(waiting[lang]) >= 64:
                         settle(lang)
         for lang in list(waiting):

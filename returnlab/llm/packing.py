@@ -22,9 +22,6 @@ from returnlab.llm.bpe import codec
 
 SEQUENCE_TOKENS = 2048
 
-#: Partly filled windows a task holds; when there are more, they are poured together.
-OPEN_WINDOWS = 4096
-
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
@@ -70,8 +67,6 @@ class Packer:
         else:
             self.count[level + length] += 1
             self.windows.setdefault(level + length, []).append(window)
-        if self.count.sum() > OPEN_WINDOWS:
-            self.pour()
 
     def pour(self) -> None:
         """Empty all partly filled windows into full ones, and the rest into sequences of power-of-two lengths."""

@@ -29,3 +29,19 @@ def test_rows_become_conversations(spark):
     assert (found[1]["n_turns"], found[1]["loss_chars"], found[1]["loss_sha256"]) == (4, 9, digest("b</turn>é"))
     assert (found[2]["n_turns"], found[2]["loss_chars"]) == (1, 0)
     assert chat.format_conversations(rows.limit(0)).count() == 0
+
+
+def test_long_runs_of_backslashes_and_clashing_columns(spark):
+    turns = [("user", "\\" * 1_000_000 + "x" + "\\" * 1_000_001), ("assistant", "\\" * 500_000 + "</turn>")]
+    assert [(r, t) for r, t, _ in chat.parse(chat.render(turns))] == turns
+    rows = spark.createDataFrame([(1, 0, "user", "a", "own"), (1, 0, "user", "a", "own")], "conv_id long, turn long, role string, text string, formatted string")
+    assert [r["n_turns"] for r in chat.read_back_digests(chat.format_conversations(rows)).collect()] == [2]
+
+
+def test_a_table(spark, small_dir):
+    rows = spark.read.parquet(f"{small_dir}/conversations.parquet")
+    turns = {}
+    for r in sorted(rows.collect(), key=lambda r: (r["conv_id"], r["turn"])):
+        turns.setdefault(r["conv_id"], []).append(f"{r['role']}\n{r['text']}\n")
+    found = {r["conv_id"]: r["turns_sha256"] for r in chat.read_back_digests(chat.format_conversations(rows)).collect()}
+    assert found == {i: hashlib.sha256("".join(t).encode()).hexdigest() for i, t in turns.items()}

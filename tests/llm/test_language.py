@@ -1,4 +1,5 @@
 import os
+from collections import Counter
 
 import pytest
 
@@ -31,3 +32,23 @@ def test_profile_counts_letters_and_borders():
     assert sorted(language.ngrams("A1b").tolist()) == sorted(
         [*ab, 32 << 21 | ab[0], ab[0] << 21 | 32, 32 << 21 | ab[1], ab[1] << 21 | 32,
          (32 << 21 | ab[0]) << 21 | 32, (ab[0] << 21 | 32) << 21 | ab[1], (32 << 21 | ab[1]) << 21 | 32])
+
+
+def plain_prediction(text, profiles, size):
+    """The language whose ranks are the least out of place, n-gram by n-gram."""
+    words = "".join(c if c.isalpha() else " " for c in (text or "").lower()).split()
+    line = f" {' '.join(words)} "
+    seen = Counter(line[i:i + n] for n in (1, 2, 3) for i in range(len(line) - n + 1) if line[i:i + n] != " ") if words else {}
+    code = lambda g: sum(ord(c) << 21 * k for k, c in enumerate(reversed(g)))
+    own = sorted(map(code, seen), key=lambda c, n={code(g): n for g, n in seen.items()}: (-n[c], c))[:size]
+    far = {lang: sum(abs(profile.index(c) - k) if c in profile else size for k, c in enumerate(own)) for lang, profile in profiles.items()}
+    return min(sorted(far), key=far.get) if own else "und"
+
+
+def test_predictions_match_ranking_ngram_by_ngram(spark, small_dir, monkeypatch):
+    docs = queries.documents(spark, small_dir)
+    profiles = language.learn_profiles(docs, 150)
+    monkeypatch.setattr(language, "PART_CHARS", 100)
+    known = language.Identifier(profiles, 150)
+    for r in docs.where("length(text) < 3000").limit(60).collect():
+        assert known.predict(r["text"])[0] == plain_prediction(r["text"], profiles, 150)

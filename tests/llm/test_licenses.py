@@ -1,6 +1,6 @@
 import re
 
-from returnlab.llm.licenses import PHRASES, WORD, scan_licenses
+from returnlab.llm.licenses import NOTICES, PHRASES, WORD, scan_licenses
 from tests.llm.rows import documents
 
 
@@ -33,3 +33,24 @@ def test_notice_is_found_with_a_word_put_in(spark):
 
 def test_empty_table(spark):
     assert scan_licenses(documents(spark, [])).count() == 0
+
+
+def test_every_notice_is_found_with_an_inner_word_changed(spark):
+    texts, labels = [], []
+    for notice, needed, label in NOTICES:
+        words = notice.split()
+        at = list(zip(words, words[1:])).index(tuple(needed.split()))
+        for k in range(1, len(words) - 1, max(1, len(words) // 6)):
+            if k not in (at, at + 1) and len(words) > 6:
+                texts.append(" ".join(["so", *words[:k], "changed", *words[k + 1:], "then"]))
+                labels.append(label)
+    texts += ["Licensed under an Apache License, Version 2.0", "licensed under the sun license", "permission is granted free of charge"]
+    labels += ["apache-2.0", "", ""]
+    rows = {r["doc_id"]: set(r["labels"].split(",")) for r in scan_licenses(documents(spark, texts)).collect()}
+    assert [t for i, (t, label) in enumerate(zip(texts, labels)) if label not in rows[i]] == []
+
+
+def test_long_texts_and_repeated_ids(spark):
+    docs = spark.createDataFrame([(1, "word " * 1_000_000 + "cc by"), (2, "cc by"), (2, "cc by cc by")], "doc_id long, text string")
+    rows = {r["doc_id"]: r for r in scan_licenses(docs).collect()}
+    assert (rows[1]["n_words"], rows[1]["first_word"]) == (1_000_002, 1_000_000) and rows[2]["first_word"] == 0
