@@ -126,7 +126,7 @@ def _fit(sets: list[np.ndarray], toxic: np.ndarray, ratio: np.ndarray, steps: in
         q, qb = r / own, rb / own_b
         size = r @ q + rb * qb
         start = start or size
-        if size <= 1e-8 * start:  # the slope is a ten-thousandth of the first one
+        if size <= 1e-6 * start:  # the slope is a thousandth of the first one
             break
         enough = size / 100
         for _ in range(25):
