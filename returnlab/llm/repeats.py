@@ -206,16 +206,16 @@ def _merge(spans: DataFrame) -> DataFrame:
     """row and its spans in order, overlapping and touching ones as one."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            merged = []
-            for spans in batch.column(1).to_pylist():
-                own: list[dict] = []
-                for s in spans:
-                    if own and s["start"] <= own[-1]["end"]:
-                        own[-1]["end"] = max(own[-1]["end"], s["end"])
-                    else:
-                        own.append(dict(s))
-                merged.append(own)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(merged, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))], ["row", "spans"])
+            lists = batch.column(1)
+            row, flat = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy())), lists.flatten()
+            start, end = (flat.field(k).to_numpy() for k in (0, 1))
+            # With its row's number in front, a span begins anew when it lies behind all before it.
+            shift = row * (int(end.max()) + 1)
+            first = np.flatnonzero(np.r_[True, (start + shift)[1:] > np.maximum.accumulate(end + shift)[:-1]])
+            merged = pa.StructArray.from_arrays([pa.array(start[first]), pa.array(np.maximum.reduceat(end, first))], ["start", "end"])
+            offsets = np.r_[0, np.cumsum(np.bincount(row[first], minlength=len(lists)))].astype(np.int32)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(pa.array(offsets), merged)], ["row", "spans"])
+        give_back_memory()
 
     return (spans.groupBy("row").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
             .mapInArrow(run, f"row {_ROW}, spans array<struct<start: long, end: long>>"))
