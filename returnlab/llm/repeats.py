@@ -206,6 +206,8 @@ def _merge(spans: DataFrame) -> DataFrame:
     """row and its spans in order, overlapping and touching ones as one."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            if not batch.num_rows:
+                continue
             lists = batch.column(1)
             row, flat = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy())), lists.flatten()
             start, end = (flat.field(k).to_numpy() for k in (0, 1))
