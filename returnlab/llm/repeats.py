@@ -315,9 +315,12 @@ def remove_repeats(docs: DataFrame, size: int = REPEAT_BYTES, lead: int = LEAD_B
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at = columns.index("text")
-        for batch in batches:
-            texts = [None if t is None else _rest(t, s).decode("utf-8", "ignore") for t, s in zip(
-                batch.column(at).cast(pa.binary()).to_pylist(), batch.column(len(columns)).to_pylist())]
-            yield batch.select(list(range(len(columns)))).set_column(at, "text", pa.array(texts, pa.string()))
+        for whole in batches:
+            for a in range(0, whole.num_rows, 500):
+                batch = whole.slice(a, 500)
+                texts = [None if t is None else _rest(t, s).decode("utf-8", "ignore") for t, s in zip(
+                    batch.column(at).cast(pa.binary()).to_pylist(), batch.column(len(columns)).to_pylist())]
+                yield batch.select(list(range(len(columns)))).set_column(at, "text", pa.array(texts, pa.string()))
+        give_back_memory()
 
     return _cut(docs, repeated_spans(docs, size, lead)).mapInArrow(run, docs.schema)
