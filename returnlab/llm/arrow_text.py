@@ -13,6 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 BLOCK_BYTES = 4 << 20
 
@@ -40,6 +41,12 @@ def text_bytes(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return whole[at[0]:at[-1]], at - at[0]
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python in batches of about a block, instead of 10,000 rows of any length.
+    A batch lies in memory several times, in the executor and in its worker."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BLOCK_BYTES))
+
+
 def give_back_memory() -> None:
     """Return freed memory to the machine. Python workers outlive their tasks, so what a
     job no longer uses would otherwise be missing in the next one."""
