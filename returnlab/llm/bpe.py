@@ -25,8 +25,11 @@ from returnlab.llm.arrow_text import SPACE, blocks, give_back_memory, text_bytes
 #: Distinct pieces a worker remembers before it starts afresh.
 MAX_PIECES = 200_000
 
-#: Words per call of the tokenizer library.
-CALL_WORDS = 20_000
+#: Words per call of the tokenizer library, whose results are many times larger than the words.
+CALL_WORDS = 5_000
+
+#: Bytes encoded at a time: every byte may be a piece, with several numbers for each.
+BLOCK_BYTES = 1 << 20
 
 #: Latin-1 letters: words of these are single words for the tokenizer, whatever their case.
 _LETTERS = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+").fullmatch
@@ -139,7 +142,7 @@ class Codec:
         """(ids of all rows, n + 1 row offsets into them); a null text is empty."""
         data, offsets = text_bytes(column)
         ids, counts = [], np.zeros(len(offsets) - 1, np.int64)
-        for a, b in blocks(data, offsets):
+        for a, b in blocks(data, offsets, BLOCK_BYTES):
             part = data[a:b]
             cut = np.ones(len(part), bool)
             np.take(self.cuts, part[:-1].astype(np.uint16) << np.uint16(8) | part[1:], out=cut[1:], mode="clip")
