@@ -22,19 +22,23 @@ from ..functions.correlation import pearson_r
 from ..operators import backtest as B
 from ..operators import evaluate as E
 from ..operators import learners as L
+from ..operators import retraining as R
+from ..operators.clean import delivered
 from ..operators.design import Design, NominalDesign, learn_design
+from ..operators.drift import feature_drift
 from ..operators.features import color_levels, with_salutation_and_color_indicators
 from ..operators.logistic import cross_products, fit_logistic, log_loss_deviance
 from ..operators.margin import Trial, fit_margins
 from ..operators.model_table import CATEGORICAL, FINAL, FOREST8, FULL, NUMERIC17, SCREEN, SVM9, TRIAL
 from ..operators.outcomes import OutcomeTable, latest_outcomes
-from ..operators.return_model import ReturnModel, fit_return_model as fit_model
+from ..operators.profiles import cold_start_defaults, risk_profiles
+from ..operators.return_model import ReturnModel, fit_return_model as fit_model, prepare
 from ..operators.rules import learn_rules, rule_table
 from ..session import lasting_dir, new_job_dir
 from ..sources.ingest import color_lookup, typed_batch
 from ..sources.sinks import write_predictions, write_report
 from ..sources.tables import OUTCOME_SCHEMA, exists, table_files
-from .common import batch_lines, delivered_history, shared, split_features
+from .common import batch_lines, delivered_history, history_features, shared, split_features
 
 LABEL = "return_shipment"
 WIDE = ["color", "salutation", "state", "price", "time_to_deliver", "account_age", "customer_age",
@@ -253,9 +257,10 @@ def _full_model_path(spark: SparkSession, data_dir: str) -> str:
     return shared(spark, data_dir, "full_model_path", build)
 
 
-def score_order_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the saved model, score every batch line (0 when undelivered), write the prediction file."""
-    model = ReturnModel.load(spark, _full_model_path(spark, data_dir))
+def score_order_batch(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Load a saved model, score every batch line (0 when undelivered), write the prediction file.
+    Without ``model_path``, such as ``chosen_model``'s, the model is the one fitted on the whole history."""
+    model = ReturnModel.load(spark, model_path or _full_model_path(spark, data_dir))
     lines = batch_lines(spark, data_dir)
     scored = model.score(lines, own_item_means=True)
     out = new_job_dir(spark, "score_order_batch")
@@ -337,6 +342,57 @@ def evaluate_batch_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
                                        "rmse", "accuracy")
 
 
+def _chosen_models(spark: SparkSession, data_dir: str) -> tuple[str, int]:
+    """(folder of the models that retraining chose, their number)"""
+    folder, n = lasting_dir(spark, f"chosen_models/{hashlib.sha256(data_dir.encode()).hexdigest()[:16]}"), 0
+    while exists(spark, f"{folder}/{n + 1}/complete/_SUCCESS"):
+        n += 1
+    return folder, n
+
+
+def chosen_model(spark: SparkSession, data_dir: str) -> str | None:
+    """Folder of the model that the latest retraining chose, to score the next batch with."""
+    folder, n = _chosen_models(spark, data_dir)
+    return f"{folder}/{n}" if n else None
+
+
+def retrain_with_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Is it worth learning from the scored lines whose outcome is known by now?
+
+    The earlier orders among them extend the training history, the newest ones judge a model that is
+    fitted on it against the current one. The extended history is written, and the better model is
+    saved with its profiles for the next scoring.
+    """
+    path, history = new_job_dir(spark, "retrain_with_outcomes"), delivered_history(spark, data_dir)
+    batch = batch_lines(spark, data_dir)
+    R.known_lines(delivered(batch), merge_batch_outcomes(spark, data_dir)).write.parquet(f"{path}/known")
+    known = spark.read.parquet(f"{path}/known")
+    R.extended_history(history, known.where("split = 'train'")).write.parquet(f"{path}/history")
+    extended = spark.read.parquet(f"{path}/history")
+    models = {"current": ReturnModel.load(spark, _full_model_path(spark, data_dir)),
+              "retrained": fit_model(extended, levels=_families(spark, data_dir))}
+    found = R.judge({name: m.score(batch, own_item_means=True) for name, m in models.items()}, known.where("split = 'test'"))
+    better = (found["retrained"]["auc"] or 0.0) > (found["current"]["auc"] or 0.0)
+    chosen = "retrained" if better else "current"
+    folder, n = _chosen_models(spark, data_dir)
+    models[chosen].save(f"{folder}/{n + 1}")
+    # Noted last, so that a model whose saving was cut short is never used.
+    spark.createDataFrame([(chosen,)], "model string").coalesce(1).write.mode("overwrite").parquet(f"{folder}/{n + 1}/complete")
+    lines = {r["source"]: r["n"] for r in extended.groupBy("source").agg(F.count("*").alias("n")).collect()}
+    n_train = {"current": lines.get("history", 0), "retrained": sum(lines.values())}
+    rows = [(name, n_train[name], f["n"], f["auc"], f["rmse"], int(name == chosen)) for name, f in found.items()]
+    return spark.createDataFrame(rows, "model string, n_train long, n_test long, auc double, rmse double, chosen int")
+
+
+def batch_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Do the lines to score look like the history that the model learned from? One distance per
+    numeric predictor and one per colour and salutation, to be read before the scores are trusted."""
+    history, batch = delivered_history(spark, data_dir), delivered(batch_lines(spark, data_dir))
+    profiles = risk_profiles(history).persist()
+    lines = prepare(batch, profiles, cold_start_defaults(history, profiles), None)
+    return feature_drift(history_features(spark, data_dir), lines, NUMERIC17, [p for p in FINAL if p in CATEGORICAL])
+
+
 def calibration_table(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
     """Do probabilities mean what they say? Predicted against observed return shares, bin by bin, for the
     return model's training and test lines and for delivered batch lines whose outcome is known."""
