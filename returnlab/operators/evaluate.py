@@ -68,7 +68,7 @@ def approx_auc(df: DataFrame, score: str, label: str, by: list[str], bins: int =
     per = j.groupBy(*by, b.alias("bin")).agg(F.count_if(F.col(label) == 1).alias("pos"),
                                            F.count_if(F.col(label) != 1).alias("neg"),
                                            F.count("*").alias("cnt"))
-    rt = running_totals(per, by, "bin", ["pos"], descending=True, inclusive=False, buckets=16)
+    rt = running_totals(per, by, "bin", ["pos"], descending=True, inclusive=False)
     agg = rt.groupBy(*by).agg(
         F.sum("cnt").alias("n"), F.sum("pos").alias("n_pos"), F.sum("neg").alias("_n_neg"),
         F.sum(F.col("neg") * (F.col("cum_pos") + F.col("pos") / 2.0)).alias("_num"))

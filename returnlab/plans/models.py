@@ -122,7 +122,7 @@ def univariate_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     signs = (num_long.filter(F.col("split") == "train").groupBy("feature")
              .agg(F.signum(F.coalesce(F.covar_samp("value", F.col(LABEL).cast("double")), F.lit(0.0)))
                   .alias("sign")))
-    num_scored = num_long.join(signs, "feature").select(
+    num_scored = num_long.join(F.broadcast(signs), "feature").select(
         "feature", "split", LABEL, (F.col("value") * F.col("sign")).alias("score"))
     return E.auc(cat_scored.unionByName(num_scored), "score", LABEL, ["feature", "split"]).select(
         "feature", "split", "n", "auc")
@@ -388,9 +388,10 @@ def batch_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Do the lines to score look like the history that the model learned from? One distance per
     numeric predictor and one per colour and salutation, to be read before the scores are trusted."""
     history, batch = delivered_history(spark, data_dir), delivered(batch_lines(spark, data_dir))
-    profiles = risk_profiles(history).persist()
-    lines = prepare(batch, profiles, cold_start_defaults(history, profiles), None)
-    return feature_drift(history_features(spark, data_dir), lines, NUMERIC17, [p for p in FINAL if p in CATEGORICAL])
+    profiles, path = risk_profiles(history).persist(), new_job_dir(spark, "batch_feature_drift")
+    prepare(batch, profiles, cold_start_defaults(history, profiles), None).select(*FINAL).write.parquet(path)
+    profiles.unpersist()
+    return feature_drift(history_features(spark, data_dir), spark.read.parquet(path), NUMERIC17, [p for p in FINAL if p in CATEGORICAL])
 
 
 def calibration_table(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
