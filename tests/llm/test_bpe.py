@@ -37,12 +37,11 @@ def test_encode_then_decode(spark):
 
 
 def test_a_text_longer_than_a_block(monkeypatch):
-    from returnlab.llm import arrow_text
     import pyarrow as pa
 
     c = bpe.Codec(bpe.read_tokenizer(tokenizer_file()))
     text = pa.array(["one, two three " * 50, "", "four" * 30])
     whole = c.encode(text)
-    monkeypatch.setattr(bpe, "blocks", lambda d, o: arrow_text.blocks(d, o, 16))
+    monkeypatch.setattr(bpe, "BLOCK_BYTES", 16)
     parts = c.encode(text)
     assert all((a == b).all() for a, b in zip(whole, parts))
