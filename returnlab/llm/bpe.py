@@ -25,11 +25,11 @@ from returnlab.llm.arrow_text import SPACE, blocks, give_back_memory, text_bytes
 #: Distinct pieces a worker remembers before it starts afresh.
 MAX_PIECES = 200_000
 
-#: Words per call of the tokenizer library, whose results are many times larger than the words.
-CALL_WORDS = 5_000
+#: Words per call of the tokenizer library.
+CALL_WORDS = 20_000
 
 #: Bytes encoded at a time: every byte may be a piece, with several numbers for each.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 2 << 20
 
 #: Latin-1 letters: words of these are single words for the tokenizer, whatever their case.
 _LETTERS = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+").fullmatch
