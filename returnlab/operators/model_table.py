@@ -54,10 +54,9 @@ CATEGORICAL = {"color", "salutation", "state"}
 
 def line_features(lines: DataFrame) -> DataFrame:
     """Row-level, basket and price features of (delivered) lines; no label needed."""
-    df = with_size_features(lines)
-    df = with_calendar_flags(df)
-    df = with_basket_features(df)
-    return with_price_deviation(df)
+    # Prices first: their small side is broadcast, so the lines are shuffled once, by order.
+    df = with_basket_features(with_price_deviation(lines))
+    return with_calendar_flags(with_size_features(df))
 
 
 def feature_lines(clean: DataFrame) -> DataFrame:

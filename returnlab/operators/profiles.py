@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.sizes import SIZE_CLASSES
-from .joins import scalars
+from ..session import new_job_dir
+from .joins import ENTITY_ROWS, broadcast_if_small, scalars
 
 # An entity needs this many lines before it can be flagged high-risk.
 MIN_SUPPORT = 50
@@ -57,8 +58,13 @@ def risk_cutoffs(rates: DataFrame, min_support: int = MIN_SUPPORT, q: float = CU
 
 
 def risk_profiles(lines: DataFrame, min_support: int = MIN_SUPPORT, q: float = CUTOFF_QUANTILE) -> DataFrame:
-    """Line count, return rate and high-risk flag per manufacturer, item and customer."""
-    rates = entity_rates(lines)
+    """Line count, return rate and high-risk flag per manufacturer, item and customer.
+
+    The rates are saved, as the cutoffs and every later join read them.
+    """
+    path = new_job_dir(lines.sparkSession, "entity_rates")
+    entity_rates(lines).write.parquet(path)
+    rates = lines.sparkSession.read.parquet(path)
     cut = risk_cutoffs(rates, min_support, q)
     # Three rows, one per entity kind.
     return (rates.join(F.broadcast(cut.select("entity", "cutoff")), "entity", "left")
@@ -80,14 +86,16 @@ def entity_profile(profiles: DataFrame, entity: str) -> DataFrame:
 def with_profiles(lines: DataFrame, profiles: DataFrame, how: str = "left") -> DataFrame:
     """Attach customer, item and manufacturer profiles to each line.
 
-    Manufacturer and item tables are small and get broadcast at run time;
-    the customer join is a sort-merge join whose reseller partition adaptive
-    execution splits.
+    Manufacturer and item tables are broadcast unless they are large.
+    Customers are attached to orders first, of which even the reseller has
+    one a day, and with these to the lines, which basket counts have already
+    brought together by order.
     """
     out = lines
-    for ent in ("manufacturer", "item", "customer"):
-        out = out.join(entity_profile(profiles, ent), ENTITIES[ent], how)
-    return out
+    for ent in ("manufacturer", "item"):
+        out = out.join(broadcast_if_small(entity_profile(profiles, ent), ENTITY_ROWS), ENTITIES[ent], how)
+    orders = lines.select("customer_id", "order_date").distinct().join(entity_profile(profiles, "customer"), "customer_id")
+    return out.join(orders, ["customer_id", "order_date"], how)
 
 
 def cold_start_defaults(training: DataFrame, profiles: DataFrame) -> DataFrame:
