@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from returnlab.operators.design import Design, learn_design, with_level_numbers
 from returnlab.operators.logistic import add_up, fit_logistic, fit_sets
+from returnlab.plans import models
 
 
 def _lines(spark, n=3000, colors=12):
@@ -54,3 +55,13 @@ def test_fits_of_a_pass_equal_fits_alone(spark):
         alone = fit_logistic(lines.select("label", part.array().alias("features")), part.terms)
         assert fit.terms == alone.terms and abs(fit.aic - alone.aic) < 1e-6
     rows.unpersist()
+
+
+def test_design_matrix_has_no_expression_per_color(spark, small_dir):
+    matrix = models.design_matrix(spark, small_dir)
+    row = matrix.first()
+    assert len(row["features"]) == len(row["terms"])
+    assert row["terms"][1] not in matrix._jdf.queryExecution().optimizedPlan().toString()
+    colors = [t for t in row["terms"] if t.startswith("color=")]
+    sums = matrix.select(F.aggregate(F.slice("features", 1, len(colors)), F.lit(0.0), lambda a, x: a + x).alias("s"))
+    assert {r["s"] for r in sums.distinct().collect()} <= {0.0, 1.0}
