@@ -83,8 +83,10 @@ def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _logistic(spark: SparkSession, data_dir: str):
     def build():
-        rows, design = _wide_rows(spark, data_dir)
-        return fit_logistic(rows.filter(F.col("split") == "train"), design.terms), design
+        rows, design = _design_rows(spark, data_dir)
+        others = design.parted()[1].terms
+        levels = design.terms[:len(design.terms) - len(others)]
+        return fit_logistic(rows.filter(F.col("split") == "train"), others, level="level", levels=levels), design
     return shared(spark, data_dir, "logistic", build)
 
 
@@ -98,7 +100,7 @@ def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def information_criteria(spark: SparkSession, data_dir: str) -> DataFrame:
     fit, _ = _logistic(spark, data_dir)
-    rows, _ = _wide_rows(spark, data_dir)
+    rows, _ = _design_rows(spark, data_dir)
     scored = fit.predict(rows, "features", "p")
     out = []
     for split in ("train", "test"):
