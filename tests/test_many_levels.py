@@ -65,3 +65,12 @@ def test_design_matrix_has_no_expression_per_color(spark, small_dir):
     colors = [t for t in row["terms"] if t.startswith("color=")]
     sums = matrix.select(F.aggregate(F.slice("features", 1, len(colors)), F.lit(0.0), lambda a, x: a + x).alias("s"))
     assert {r["s"] for r in sums.distinct().collect()} <= {0.0, 1.0}
+
+
+def test_criteria_of_training_lines_are_those_of_the_fit(spark, small_dir):
+    criteria = {r["split"]: r for r in models.information_criteria(spark, small_dir).collect()}
+    fit = models.logistic_coefficients(spark, small_dir).first()
+    assert criteria["train"]["n"] == fit["n"] and abs(criteria["train"]["aic"] - fit["aic"]) < 1e-6 * fit["aic"]
+    # Colours are looked up by number, not spelt out in an expression of their own.
+    rows, _ = models._design_rows(spark, small_dir)
+    assert rows.columns == ["order_item_id", "split", "label", "level", "features"] and len(rows.first()["features"]) < 25
