@@ -39,10 +39,10 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
 
 #: What rules may test, from the counts of a text. A measure without a value, as in an empty text, meets no test.
 MEASURES = {
-    "words": "n_words", "words_per_line": "n_words / n_lines", "word_length": "word_chars / n_words",
-    "symbols_per_word": "n_symbols / n_words", "marks_per_word": "n_marks / n_words",
-    "capitals": "n_capitals / word_chars", "digits": "n_digits / word_chars",
-    "repeated_lines": "n_dup_lines / n_lines", "repeated_words": "n_repeat_words / n_words", "distinct_words": "n_distinct / n_words",
+    "words": "n_words", "words_per_line": "try_divide(n_words, n_lines)", "word_length": "try_divide(word_chars, n_words)",
+    "symbols_per_word": "try_divide(n_symbols, n_words)", "marks_per_word": "try_divide(n_marks, n_words)",
+    "capitals": "try_divide(n_capitals, word_chars)", "digits": "try_divide(n_digits, word_chars)",
+    "repeated_lines": "try_divide(n_dup_lines, n_lines)", "repeated_words": "try_divide(n_repeat_words, n_words)", "distinct_words": "try_divide(n_distinct, n_words)",
 }
 
 _SPACE = b" \t\n\v\f\r"

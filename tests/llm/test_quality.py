@@ -68,3 +68,12 @@ def test_odd_labels_and_documents(spark):
     twice = spark.createDataFrame([(1, good), (1, "short")], "doc_id long, text string")
     assert sorted(r["kept"] for r in quality.text_quality(twice, labels).collect()) == [False, True]
     assert quality.text_quality(docs.limit(0), labels).count() == 0
+
+
+def test_empty_texts_meet_no_test_on_shares(spark):
+    counts = quality.text_counts(documents(spark, [None, " \n", "a b"]))
+    for measure in quality.MEASURES:
+        rule = (quality.Test(measure, True, 0.0),)
+        rules = {r["doc_id"]: r["rule"] for r in quality.judge(counts, [rule]).collect()}
+        met = measure == "words"
+        assert (rules[0] is not None, rules[1] is not None, rules[2] is not None) == (met, met, True)
