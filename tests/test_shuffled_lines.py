@@ -24,6 +24,14 @@ def test_only_repeated_ids_are_compared(spark):
     assert sorted(map(tuple, found), key=str) == [(1, "b"), (2, "c"), (3, None), (None, "x")]
 
 
+def test_distinct_rows_compare_only_repeated_ids(spark):
+    # Made-up lines: 2 comes three times with two different rows, the missing id twice with equal ones.
+    rows = spark.createDataFrame([(1, "b"), (2, "d"), (2, "c"), (2, "d"), (3, "b"), (None, "y"), (None, "y")], "order_item_id long, v string")
+    single, again = ingest.repeats_apart(rows)
+    assert sorted(map(tuple, single.collect())) == [(1, "b"), (3, "b")] and again.count() == 5
+    assert sorted(map(tuple, ingest.distinct_rows(rows).collect()), key=str) == [(1, "b"), (2, "c"), (2, "d"), (3, "b"), (None, "y")]
+
+
 def test_orders_are_numbered_across_blocks_of_customers(spark, monkeypatch):
     monkeypatch.setattr(features, "CUSTOMERS_PER_BLOCK", 3)
     pairs = [(dt.date(2021, 3, 1 + c % 2), c) for c in range(-7, 20, 2)] + [(dt.date(2021, 3, 1), c) for c in range(0, 20, 3)]
