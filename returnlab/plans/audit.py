@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators import quality as Q
 from ..session import apply_runtime_conf, new_job_dir
-from ..sources.ingest import typed_history
+from ..sources.ingest import history_once
 from ..sources.sinks import write_report
 from ..sources.tables import read_table
 from .common import CLEAN_LINES_CTE, HISTORY_TYPED_CTE, history_lines
@@ -29,14 +29,13 @@ def check_order_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def item_manufacturer_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    apply_runtime_conf(spark)
-    return Q.dependency_violations(typed_history(spark, data_dir)).select(
+    return Q.dependency_violations(history_lines(spark, data_dir)).select(
         "item_id", "n_manufacturers", "n_lines", "n_returned", "return_rate")
 
 
 def customer_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     apply_runtime_conf(spark)
-    return Q.attribute_consistency(typed_history(spark, data_dir), "customer_id", CUSTOMER_ATTRIBUTES)
+    return Q.attribute_consistency(history_once(spark, data_dir), "customer_id", CUSTOMER_ATTRIBUTES)
 
 
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +61,7 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missingness_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = history_lines(spark, data_dir)
-    conflicts = Q.dependency_violations(typed_history(spark, data_dir)).select(
+    conflicts = Q.dependency_violations(lines).select(
         "item_id", F.lit(True).alias("_several"))
     flagged = lines.join(conflicts, "item_id", "left")
     segments = {

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from returnlab.operators import features
 from returnlab.operators.model_table import feature_lines
+from returnlab.plans.audit import item_manufacturer_conflicts
 from returnlab.plans.common import history_lines
 from returnlab.sources import ingest
 
@@ -17,6 +18,12 @@ def test_feature_table_shuffles_whole_lines_once(spark, small_dir, capsys):
     assert steps and sum("size#" in columns for columns in steps) == 1
 
 
+def test_item_conflicts_are_counted_without_shuffling_lines(spark, small_dir, capsys):
+    item_manufacturer_conflicts(spark, small_dir).explain("formatted")
+    steps = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: \[(.*?)\]\n", capsys.readouterr().out)
+    assert steps and not any("order_item_id#" in columns for columns in steps)
+
+
 def test_only_repeated_ids_are_compared(spark):
     # Made-up lines: 2 comes twice and differs, the missing id comes twice.
     rows = spark.createDataFrame([(1, "b"), (2, "d"), (2, "c"), (3, None), (None, "y"), (None, "x")], "order_item_id long, v string")
