@@ -14,7 +14,7 @@ from functools import reduce
 
 import numpy as np
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.correlation import pearson_r
@@ -191,29 +191,30 @@ def backward_elimination(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(trace, "step int, dropped string, aic double, n_terms int")
 
 
-def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = _split(spark, data_dir)
-    stats = f.agg(*[F.avg(F.col(c).cast("double")).alias(f"m_{c}") for c in NUMERIC17],
-                  *[F.stddev_samp(F.col(c).cast("double")).alias(f"s_{c}") for c in NUMERIC17]).first()
+def _z_scores(lines: DataFrame) -> dict[str, Column]:
+    stats = lines.agg(*[F.avg(F.col(c).cast("double")).alias(f"m_{c}") for c in NUMERIC17],
+                      *[F.stddev_samp(F.col(c).cast("double")).alias(f"s_{c}") for c in NUMERIC17]).first()
     z = {}
     for c in NUMERIC17:
         m, sd = stats[f"m_{c}"], stats[f"s_{c}"]
         z[f"z_{c}"] = (F.col(c).cast("double") - F.lit(m)) / F.lit(sd) if sd else F.lit(None).cast("double")
-    return f.select("order_item_id", *[e.alias(k) for k, e in z.items()])
+    return z
 
 
-def standardized_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
+def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     f = _split(spark, data_dir)
-    z = standardize_features(spark, data_dir)
-    ind, ind_cols = with_salutation_and_color_indicators(f, color_lookup(spark, data_dir))
-    color_cols = [c for c in ind_cols if c.startswith("color_")]
-    sal_cols = [c for c in ind_cols if c.startswith("sal_")]
-    zc = [f"z_{c}" for c in NUMERIC17]
-    j = ind.select("order_item_id", LABEL, *color_cols, *sal_cols).join(z, "order_item_id").dropna(subset=zc)
-    terms = zc + color_cols + sal_cols
-    data = j.select(F.col(LABEL).cast("double").alias("label"),
-                    F.array(*[F.col(c).cast("double") for c in terms]).alias("features"))
-    return fit_logistic(data, terms).coefficients_frame(spark)
+    return f.select("order_item_id", *[e.alias(k) for k, e in _z_scores(f).items()])
+
+
+def standardized_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The predictors are worked out once and saved, as every pass of the fit reads them."""
+    f, path = _split(spark, data_dir), new_job_dir(spark, "standardized_logistic")
+    z = _z_scores(f)
+    lines, ind_cols = with_salutation_and_color_indicators(f.where("order_item_id is not null").withColumns(z), color_lookup(spark, data_dir))
+    terms = [*z, *(c for c in ind_cols if c.startswith("color_")), *(c for c in ind_cols if c.startswith("sal_"))]
+    (lines.dropna(subset=list(z)).select(F.col(LABEL).cast("double").alias("label"), F.array(*[F.col(c).cast("double") for c in terms]).alias("features"))
+     .write.parquet(path))
+    return fit_logistic(spark.read.parquet(path), terms).coefficients_frame(spark)
 
 
 # ---------------------------------------------------------------- the return model
