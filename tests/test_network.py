@@ -1,9 +1,10 @@
-"""The network on level numbers, against indicators written out."""
+"""The network and the kernel classifier on level numbers, against indicators written out."""
 
 import numpy as np
 
 from returnlab.operators import network
 from returnlab.operators.learners import level_scale
+from returnlab.operators.margin import Trial, fit_margins
 
 
 def _lines(spark, n=2000, levels=5):
@@ -44,3 +45,13 @@ def test_network_learns_a_bent_border(spark):
     df, _, label, _ = _lines(spark)
     scored = network.fit_neural_net(df, 2, 5).predict(df)
     assert scored.where("(p > 0.5) = (label = 1)").count() > 0.85 * len(label)
+
+
+def test_kernel_fit_on_level_numbers_is_that_on_indicators(spark):
+    df, inputs, label, _ = _lines(spark)
+    wide = spark.createDataFrame([(r.tolist(), float(y), 0) for r, y in zip(inputs, label)], "x array<double>, label double, fold int")
+    short = df.selectExpr("features as x", "level", "label", "0 as fold")
+    trials = [Trial(0.1, 1.0)]
+    a, _ = fit_margins(wide, trials, inputs.shape[1], dim=30, tolerance=1e-10)
+    b, _ = fit_margins(short, trials, 2, dim=30, tolerance=1e-10, scale=level_scale(short, "x", 2, 5))
+    np.testing.assert_allclose(a, b, atol=1e-3)
