@@ -15,18 +15,23 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import new_job_dir
 from .design import Design
 from .features import with_basket_counts, with_calendar_flags, with_size_features
+from .joins import broadcast_if_small
 from .partials import CELLS, added_up, as_cells
 from .profiles import CUTOFF_QUANTILE, ENTITIES, MIN_SUPPORT, PROFILE_FEATURES
 
 LABEL = "return_shipment"
 
 
+def _behind_first(months: list[dt.date]) -> Column:
+    return F.array(*map(F.lit, months[1:])).cast("array<date>")
+
+
 def _from(month: Column, months: list[dt.date], own: bool) -> Column:
     """The months behind ``month``, with itself if ``own``."""
-    every = F.array(*map(F.lit, months[1:])).cast("array<date>")
-    return F.explode(F.filter(every, lambda m: (m >= month) if own else (m > month)))
+    return F.explode(F.filter(_behind_first(months), lambda m: (m >= month) if own else (m > month)))
 
 
 def _before(monthly: DataFrame, months: list[dt.date], *keys: str) -> DataFrame:
@@ -49,34 +54,61 @@ def _profiles(lines: DataFrame, months: list[dt.date], entity: str) -> tuple[Dat
     return flagged.select("fit", key, n, rate, flag, *(["item_mean_price"] if entity == "item" else [])), defaults
 
 
+def _by_entity(profiles: DataFrame, months: list[dt.date], key: str) -> DataFrame:
+    """One row per entity with its profile before each month, in the order of the months behind the first."""
+    values = [c for c in profiles.columns if c not in ("fit", key)]
+    packed = profiles.groupBy(key).agg(F.collect_list(F.struct("fit", *values)).alias("_found"))
+    of = lambda month: F.get(F.filter("_found", lambda p: p["fit"] == month), F.lit(0))
+    return packed.select(key, F.transform(_behind_first(months), lambda m: F.struct(*(of(m)[c].alias(c) for c in values))).alias(f"_{key}"))
+
+
 def monthly_rows(lines: DataFrame, months: list[dt.date], design: Design) -> DataFrame:
     """fit, test, label and features: each delivered line once for its own month, to be scored, and
-    once for every later month, to be learned from, as that month's model sees it."""
+    once for every later month, to be learned from, as that month's model sees it.
+
+    A line is shuffled and saved once, with the profiles of its entities before each of these months. Its rows for
+    the single months are made of that wherever they are read, so they are neither moved nor stored."""
+    spark, path = lines.sparkSession, new_job_dir(lines.sparkSession, "monthly_rows")
     lines = with_calendar_flags(with_size_features(with_basket_counts(lines))).withColumn("month", F.trunc("order_date", "month"))
     gaps = ["time_to_deliver", "account_age"]
-    means = _before(lines.groupBy("month").agg(*(f(c).alias(f"_{k}_{c}") for c in gaps for k, f in (("sum", F.sum), ("n", F.count)))), months)
-    rows = lines.withColumn("fit", _from(F.col("month"), months, True)).join(F.broadcast(means), "fit")
+    constants = _before(lines.groupBy("month").agg(*(f(c).alias(f"_{k}_{c}") for c in gaps for k, f in (("sum", F.sum), ("n", F.count)))), months)
+    out = lines.select("month", LABEL, *ENTITIES.values(), *dict.fromkeys(["price", *gaps, *(p for p in design.predictors if p in lines.columns)]))
+    # Customers, of whom there are most, come first, while the lines are still short.
+    for entity in ("customer", "item", "manufacturer"):
+        key = ENTITIES[entity]
+        known, defaults = _profiles(lines, months, entity)
+        _by_entity(known, months, key).write.parquet(f"{path}/{entity}")
+        out = out.join(broadcast_if_small(spark.read.parquet(f"{path}/{entity}")), key, "left")
+        constants = constants.join(F.broadcast(defaults), "fit", "left")
+    # Position of the first month that the line has a row for.
+    out = out.withColumn("_first", F.greatest(F.array_position(_behind_first(months), F.col("month")).cast("int"), F.lit(1)))
+    out = out.withColumns({f"_{key}": F.slice(f"_{key}", F.col("_first"), F.lit(len(months))) for key in ENTITIES.values()})
+    out.drop(*ENTITIES.values()).write.parquet(f"{path}/lines")
+    constants.write.parquet(f"{path}/constants")
+
+    rows = (spark.read.parquet(f"{path}/lines").withColumn("fit", _from(F.col("month"), months, True))
+            .join(F.broadcast(spark.read.parquet(f"{path}/constants")), "fit")
+            .withColumn("_at", F.array_position(_behind_first(months), F.col("fit")).cast("int") - F.col("_first")))
     filled = {c: F.coalesce(F.col(c).cast("double"), F.try_divide(f"_sum_{c}", f"_n_{c}"), F.lit(0.0)) for c in gaps}
-    for entity in ENTITIES:
+    known = {entity: F.get(f"_{key}", F.col("_at")) for entity, key in ENTITIES.items()}
+    for entity, profile in known.items():
         n, rate, flag = PROFILE_FEATURES[entity]
-        known, defaults = _profiles(lines, months, entity)
-        rows = rows.join(known, ["fit", ENTITIES[entity]], "left").join(F.broadcast(defaults), "fit")
-        filled |= {n: F.coalesce(n, f"_{n}"), rate: F.coalesce(rate, f"_{rate}"), flag: F.coalesce(flag, F.lit(0))}
-    filled["dif_from_mean_price"] = F.coalesce(F.col("price") - F.col("item_mean_price"), F.lit(0.0))
+        filled |= {n: F.coalesce(profile[n], f"_{n}"), rate: F.coalesce(profile[rate], f"_{rate}"), flag: F.coalesce(profile[flag], F.lit(0))}
+    filled["dif_from_mean_price"] = F.coalesce(F.col("price") - known["item"]["item_mean_price"], F.lit(0.0))
     return rows.withColumns(filled).select("fit", (F.col("month") == F.col("fit")).alias("test"), F.col(LABEL).cast("double").alias("label"),
                                            design.array().alias("features"))
 
 
 def fit_months(rows: DataFrame, months: list[dt.date], d: int, steps: int = 25, tolerance: float = 1e-8) -> dict[dt.date, np.ndarray]:
     """Logistic weights, the constant first, of every month's model. Each step is one pass for all of them."""
-    weights, losses, open_fits = {m: np.zeros(d + 1) for m in months}, {m: np.inf for m in months}, list(months)
+    weights, losses, open_fits = {m: np.zeros(d + 1) for m in months}, {m: np.inf for m in months}, sorted(months)
     for _ in range(steps):
-        number, known = {m: k for k, m in enumerate(open_fits)}, np.array([weights[m] for m in open_fits])
+        days, known = np.array(open_fits, "datetime64[D]").astype(int), np.array([weights[m] for m in open_fits])
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sums = np.zeros((len(known), d + 1, d + 3))
             for batch in batches:
-                fit = np.array([number[m] for m in batch.column(0).to_pylist()], int)
+                fit = np.searchsorted(days, batch.column(0).cast(pa.int32()).to_numpy())
                 x = np.c_[np.ones(batch.num_rows), batch.column(2).flatten().to_numpy().reshape(-1, d)]
                 y = batch.column(1).to_numpy()
                 for k in np.unique(fit):

@@ -288,8 +288,7 @@ def rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     if len(months) < 2:
         return spark.createDataFrame([], schema)
     design = learn_design(lines, FINAL, CATEGORICAL, _families(spark, data_dir))
-    B.monthly_rows(lines, months, design).write.partitionBy("fit").parquet(f"{path}/rows")
-    rows = spark.read.parquet(f"{path}/rows")
+    rows = B.monthly_rows(lines, months, design)
     scored = B.score_months(rows, B.fit_months(rows, months[1:], len(design.terms))).cache()
     measures = scored.groupBy("month").agg(F.avg("label").alias("return_rate"), F.avg("probability").alias("mean_probability"),
                                            F.sqrt(F.avg(F.pow(F.col("probability") - F.col("label"), 2))).alias("rmse"))

@@ -55,3 +55,11 @@ def test_fits_of_all_months_equal_single_fits(lines):
     for month in (MONTHS[5], MONTHS[-1]):
         alone = fit_logistic(rows.where((F.col("fit") == F.lit(month)) & ~F.col("test")), DESIGN.terms)
         assert np.allclose(weights[month], alone.beta, atol=1e-3)
+
+
+def test_lines_are_stored_once_for_all_months(lines):
+    rows = B.monthly_rows(lines, MONTHS, DESIGN)
+    saved = {f.rsplit("/", 1)[0] for f in rows.inputFiles() if "/lines/" in f}
+    assert len(saved) == 1 and lines.sparkSession.read.parquet(*saved).count() == lines.count() < rows.count()
+    # Reading the rows for the months joins only a few constants and shuffles nothing.
+    assert "Exchange hashpartitioning" not in rows._jdf.queryExecution().executedPlan().toString()
