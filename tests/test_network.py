@@ -5,6 +5,7 @@ import numpy as np
 from returnlab.operators import network
 from returnlab.operators.learners import level_scale
 from returnlab.operators.margin import Trial, fit_margins
+from returnlab.plans import models
 
 
 def _lines(spark, n=2000, levels=5):
@@ -55,3 +56,8 @@ def test_kernel_fit_on_level_numbers_is_that_on_indicators(spark):
     a, _ = fit_margins(wide, trials, inputs.shape[1], dim=30, tolerance=1e-10)
     b, _ = fit_margins(short, trials, 2, dim=30, tolerance=1e-10, scale=level_scale(short, "x", 2, 5))
     np.testing.assert_allclose(a, b, atol=1e-3)
+
+
+def test_lines_have_no_entry_per_color(spark, small_dir):
+    rows, design = models._svm_rows(spark, small_dir)
+    assert len(design.levels["color"]) > 10 and len(rows.first()["x"]) == 8
